@@ -104,14 +104,21 @@ def with_float_text(df: DataFrame, src, out: str, only_when: Column | None = Non
     return df.withColumn(out, text).drop(plain_c, sci_c, exp_c, dig_c, r17_c)
 
 
-def with_cents_from_text(df: DataFrame, src, out: str, scale: int = 2) -> DataFrame:
-    """Add ``out``: DECIMAL(38, scale) of the FLOAT ``src``, rounded half away from zero
-    from its shortest text.
-
-    Going through the text keeps 10.025 at 10.03 (a direct cast of the binary value
-    gives 10.02). NaN, infinities and values beyond DECIMAL(38) give null.
+def cents_from_text(c, scale: int = 2) -> Column:
+    """DECIMAL(38, scale) of a FLOAT, rounded half away from zero from its shortest text.
+
+    Going through the text keeps 10.025 at 10.03, where rounding the binary value
+    (10.02499961...) gives 10.02. The shortest text can only change the rounding
+    when it ends exactly on the half unit (x.xx5): the shortest decimal is the
+    closest short decimal to the value, so no other half unit can lie between the
+    two. Hence: if the (scale+1)-digit half-even rounding reads back as the same
+    float and ends in 5, round that; otherwise round the value itself. NaN,
+    infinities and values beyond DECIMAL(38) give null.
     """
-    txt = _tmp("txt")
-    df = with_float_text(df, src, txt)
-    exact = F.col(txt).try_cast("decimal(38,18)")
-    return df.withColumn(out, F.round(exact, scale).try_cast(f"decimal(38,{scale})")).drop(txt)
+    x = col(c)
+    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    dec = F.when(finite, x.cast("double")).try_cast("decimal(38,18)")
+    nearest = F.bround(dec, scale + 1)
+    tie = (nearest.cast("float") == x) & (F.substring(F.regexp_extract(
+        nearest.cast("string"), r"\.(\d*)", 1), scale + 1, 1) == "5")
+    return F.when(tie, F.round(nearest, scale)).otherwise(F.round(dec, scale)).try_cast(f"decimal(38,{scale})")

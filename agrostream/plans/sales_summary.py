@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..operators import sales_topic as st
 from ..operators.windows import GRACE_MS, WINDOW_MS, assign_window, mark_late, running_totals, windowed_totals
-from ..functions.timeutil import epoch_ms
+from ..functions.decimals import decimal_from_bytes
+from ..functions.timeutil import epoch_ms, utc_date
 from ..sources.tables import read_table
 
 SUMMARY_COLUMNS = ["category", "window_start", "window_end", "total_quantity", "total_revenue"]
@@ -103,3 +104,59 @@ w AS (
 SELECT partition, "offset", category, clock_ms, window_start, stream_time
 FROM w WHERE window_start + 60000 <= stream_time - 60000
 """
+
+
+# other jobs on the sales topic ---------------------------------------------
+
+def sales_messages_typed(spark: SparkSession, base: str) -> DataFrame:
+    """The sales topic with price bytes decoded to DECIMAL(10,2) (null when undecodable)."""
+    m = read_table(spark, base, "sales_messages")
+    return m.withColumn("price", decimal_from_bytes(F.col("price"))).select(*m.columns)
+
+
+def sales_messages_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Sales messages tagged valid or with the first check they fail."""
+    m = read_table(spark, base, "sales_messages")
+    return st.validate(m).select("partition", "offset", "valid", "reason")
+
+
+def sales_replica_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """State of a replica keyed by (transaction_id, timestamp) after merging every
+    message, the latest in log order winning."""
+    m = read_table(spark, base, "sales_messages")
+    last = F.max(F.struct("partition", "offset", "product_id", "category", "quantity", "price")).alias("m")
+    d = m.groupBy("transaction_id", "timestamp").agg(last)
+    d = d.select("transaction_id", "timestamp", "m.product_id", "m.category", "m.quantity",
+                 decimal_from_bytes(F.col("m.price")).alias("price"), "m.partition", "m.offset")
+    return d
+
+
+def sales_republished_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Messages repeating an earlier message of the same partition with an equal payload."""
+    payload = ["transaction_id", "timestamp", "product_id", "category", "quantity", "price"]
+    m = read_table(spark, base, "sales_messages").select("partition", "offset", *payload)
+    first = (m.groupBy("partition", *payload).agg(F.min("offset").alias("first_offset"))
+              .select(*[F.col(c).alias(f"__f_{c}") for c in ("partition", *payload)], "first_offset"))
+    cond = [F.col(c).eqNullSafe(F.col(f"__f_{c}")) for c in ("partition", *payload)]
+    d = m.join(first, cond).where(F.col("offset") > F.col("first_offset"))
+    return d.select("partition", "offset", "transaction_id", "first_offset")
+
+
+def distinct_transactions_per_day_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day of message time: messages (exact) and distinct transaction ids (HyperLogLog++)."""
+    m = read_table(spark, base, "sales_messages")
+    return m.groupBy(utc_date("publish_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.approx_count_distinct("transaction_id", rsd).alias("n_transactions"))
+
+
+def product_heavy_hitters_approx(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """Products with at least ``share`` of all sales messages.
+
+    Counts per product are exact (a partial aggregation, one row per product after
+    the shuffle); the total is a single row, broadcast to the filter.
+    """
+    m = read_table(spark, base, "sales_messages").select("product_id")
+    counts = m.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_messages"))
+    total = m.agg(F.count(F.lit(1)).alias("__n"))
+    d = counts.join(F.broadcast(total), how="inner")
+    return d.where(F.col("n_messages") >= F.lit(share) * F.col("__n")).select("product_id", "n_messages")
