@@ -100,3 +100,68 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
             F.lit(connector).alias("connector"), "partition", "end_offset", "committed_offset"))
     d = parts[0].unionByName(parts[1])
     return d.withColumn("lag", F.col("end_offset") - F.coalesce(F.col("committed_offset"), F.lit(0)))
+
+
+# DuckDB statements over tables registered under their own names; each states the
+# result of the job of the same name and serves as its test.
+_RESTART_SQL = """
+  SELECT partition, arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset
+  FROM connector_offsets WHERE connector = '{c}' AND committed_offset IS NOT NULL GROUP BY partition
+"""
+
+ALERT_SINK_RESUME_SQL = f"""
+SELECT e.partition, e."offset", e.sensor_id, e.alert_type, e."timestamp", e.details
+FROM alert_events e LEFT JOIN ({_RESTART_SQL.format(c='alerts-doc-sink')}) r ON e.partition = r.partition
+WHERE e."offset" >= coalesce(r.committed_offset, 0)
+"""
+
+ALERT_EVENTS_VALIDATION_SQL = """
+SELECT partition, "offset", reason IS NULL AS valid, reason FROM (
+  SELECT partition, "offset",
+    CASE WHEN alert_type IS NULL OR alert_type NOT IN ('HIGH_TEMPERATURE', 'LOW_HUMIDITY') THEN 'unknown_type'
+         WHEN msg_key IS NULL OR msg_key <> sensor_id THEN 'key_mismatch' END AS reason
+  FROM alert_events) x
+"""
+
+ALERT_COUNT_SQL = "SELECT count(*) AS n_documents FROM alert_docs"
+
+ALERT_RECONCILIATION_SQL = """
+SELECT expected, stored, stored - expected AS difference, stored = expected AS balanced FROM (
+  SELECT (SELECT CAST(coalesce(sum(m), 0) AS BIGINT) FROM (SELECT max("offset") + 1 AS m FROM alert_events
+                                                          GROUP BY partition) p) AS expected,
+         (SELECT count(*) FROM alert_docs) AS stored) x
+"""
+
+ALERT_DOC_GAPS_SQL = """
+SELECT coalesce(m.sensor_id, d.sensor_id) AS sensor_id, coalesce(m.alert_type, d.alert_type) AS alert_type,
+       coalesce(m."timestamp", d."timestamp") AS "timestamp", coalesce(m.details, d.details) AS details,
+       coalesce(m.n, 0) AS n_messages, coalesce(d.n, 0) AS n_documents
+FROM (SELECT sensor_id, alert_type, "timestamp", details, count(*) AS n FROM alert_events GROUP BY ALL) m
+FULL OUTER JOIN (SELECT sensor_id, alert_type, "timestamp", details, count(*) AS n FROM alert_docs GROUP BY ALL) d
+  ON m.sensor_id IS NOT DISTINCT FROM d.sensor_id AND m.alert_type IS NOT DISTINCT FROM d.alert_type
+ AND m."timestamp" IS NOT DISTINCT FROM d."timestamp" AND m.details IS NOT DISTINCT FROM d.details
+WHERE coalesce(m.n, 0) <> coalesce(d.n, 0)
+"""
+
+ALERT_DOCS_DEDUP_SQL = """
+SELECT min(_id) AS _id, sensor_id, alert_type, "timestamp", details, count(*) AS n_copies
+FROM alert_docs GROUP BY sensor_id, alert_type, "timestamp", details
+"""
+
+LATEST_ALERTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY _id DESC) AS INTEGER) AS rank, _id, sensor_id, alert_type, "timestamp",
+       details
+FROM alert_docs ORDER BY _id DESC LIMIT 5
+"""
+
+CONSUMER_LAG_SQL = f"""
+SELECT connector, e.partition, end_offset, committed_offset, end_offset - coalesce(committed_offset, 0) AS lag
+FROM (SELECT 'alerts-doc-sink' AS connector, partition, max("offset") + 1 AS end_offset FROM alert_events
+      GROUP BY partition
+      UNION ALL
+      SELECT 'sales-db-sink', partition, max("offset") + 1 FROM raw_sales GROUP BY partition) e
+LEFT JOIN (SELECT 'alerts-doc-sink' AS c, * FROM ({_RESTART_SQL.format(c='alerts-doc-sink')}) a
+           UNION ALL
+           SELECT 'sales-db-sink', * FROM ({_RESTART_SQL.format(c='sales-db-sink')}) b) r
+  ON r.c = e.connector AND r.partition = e.partition
+"""

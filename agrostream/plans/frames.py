@@ -87,3 +87,20 @@ def telemetry_compaction(spark: SparkSession, base: str) -> DataFrame:
     last = F.max(F.struct("offset", "value", "timestamp")).alias("m")
     d = f.groupBy("partition", "key").agg(last)
     return d.where(F.col("m.value").isNotNull()).select("partition", "key", "m.offset", "m.value", "m.timestamp")
+
+
+# DuckDB statements stating the result of the job of the same name.
+# Round trip law: the decoded readings are the complete input readings.
+FRAME_ROUNDTRIP_SQL = """
+SELECT partition, "offset", sensor_id, "timestamp", temperature, humidity, soil_fertility
+FROM sensor_readings
+WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL AND humidity IS NOT NULL
+  AND soil_fertility IS NOT NULL
+"""
+
+TELEMETRY_COMPACTION_SQL = """
+SELECT partition, key, "offset", value, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS rn
+  FROM telemetry_frames WHERE key IS NOT NULL) x
+WHERE rn = 1 AND value IS NOT NULL
+"""

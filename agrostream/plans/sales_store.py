@@ -170,3 +170,144 @@ def hourly_category_revenue_trend(spark: SparkSession, base: str) -> DataFrame:
     rev = rev.withColumn("prev_hour", F.lag("hour").over(w)).withColumn("prev_revenue", F.lag("revenue").over(w))
     change = (F.col("revenue") - F.col("prev_revenue")).cast("decimal(38,2)")
     return rev.withColumn("change", change)
+
+
+# DuckDB statements over tables registered under their own names; each states the
+# result of the job of the same name and serves as its test.
+_CONFORMED_RAW_SQL = """
+  SELECT *,
+    CASE WHEN transaction_id IS NULL OR product_id IS NULL OR category IS NULL OR quantity IS NULL
+              OR price IS NULL THEN 'null_field'
+         WHEN length(transaction_id) > 50 OR length(product_id) > 50 OR length(category) > 100 THEN 'too_long'
+         WHEN (lower(CAST(price AS VARCHAR)) LIKE '%nan%') OR isinf(price) OR cents IS NULL OR abs(cents) >= 100000000 THEN 'bad_price'
+    END AS reason
+  FROM (
+    SELECT *, to_timestamp(epoch_us(publish_ts) // 1000000) AS ts,
+           round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,18)), 2) AS cents
+    FROM (SELECT *, count(*) OVER (PARTITION BY partition, "offset") AS n_copies,
+                 row_number() OVER (PARTITION BY partition, "offset") AS copy_no
+          FROM raw_sales) r
+    WHERE copy_no = 1) c
+"""
+
+_KEYED_RAW_SQL = f"""
+  SELECT v.*, s.transaction_id IS NOT NULL AS stored,
+         row_number() OVER (PARTITION BY v.transaction_id, v.ts, s.transaction_id IS NOT NULL
+                            ORDER BY v.partition, v."offset") AS rn
+  FROM ({_CONFORMED_RAW_SQL}) v
+  LEFT JOIN (SELECT DISTINCT transaction_id, "timestamp" FROM sales_transactions) s
+    ON v.transaction_id = s.transaction_id AND v.ts = s."timestamp"
+  WHERE v.reason IS NULL
+"""
+
+SALES_STAGING_LOAD_SQL = f"""
+SELECT transaction_id, product_id, category, quantity, CAST(cents AS DECIMAL(10,2)) AS price, ts AS "timestamp"
+FROM ({_KEYED_RAW_SQL}) k WHERE NOT stored AND rn = 1
+"""
+
+SALES_STAGING_REJECTS_SQL = f"""
+SELECT partition, "offset", reason, CAST(n_rows AS BIGINT) AS n_rows FROM (
+  SELECT partition, "offset", reason, n_copies AS n_rows FROM ({_CONFORMED_RAW_SQL}) c WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT partition, "offset", 'duplicate_key',
+         n_copies - CASE WHEN NOT stored AND rn = 1 THEN 1 ELSE 0 END FROM ({_KEYED_RAW_SQL}) k) x
+WHERE n_rows > 0
+"""
+
+_PUBLISHED_COLUMNS = """'sales-transactions' AS topic, transaction_id AS msg_key, transaction_id, product_id,
+       category, quantity, price, "timestamp" """
+
+SALES_INCREMENTAL_EXTRACT_SQL = f"""
+SELECT {_PUBLISHED_COLUMNS} FROM sales_transactions
+WHERE "timestamp" > TIMESTAMPTZ '2026-03-04 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-03-06 00:00:00+00'
+"""
+
+SALES_EXTRACT_POLLS_SQL = """
+WITH RECURSIVE polls(k, cursor_us) AS (
+  SELECT 0, CAST(0 AS BIGINT)
+  UNION ALL
+  SELECT k + 1, coalesce((SELECT max(epoch_us("timestamp")) FROM sales_transactions
+                          WHERE epoch_us("timestamp") > cursor_us
+                            AND epoch_us("timestamp") < epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00')
+                                + (k + 1) * 21600000000), cursor_us)
+  FROM polls WHERE k < 29)
+SELECT s.transaction_id, s."timestamp", CAST(p.k + 1 AS INTEGER) AS poll
+FROM sales_transactions s JOIN polls p
+  ON epoch_us(s."timestamp") > p.cursor_us
+ AND epoch_us(s."timestamp") < epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00') + (p.k + 1) * 21600000000
+WHERE p.k < 29
+"""
+
+SALES_EXTRACT_RESUME_SQL = f"""
+SELECT {_PUBLISHED_COLUMNS} FROM sales_transactions
+WHERE "timestamp" > coalesce((SELECT arg_max(cursor_ts, (committed_at, cursor_ts)) FROM connector_offsets
+                              WHERE connector = 'sales-db-extract' AND cursor_ts IS NOT NULL),
+                             TIMESTAMPTZ '1970-01-01 00:00:00+00')
+"""
+
+RAW_SALES_ARCHIVE_SQL = """
+SELECT partition, "offset", publish_ts, msg_key, transaction_id, product_id, category, quantity, price,
+       DATE '1970-01-01' + CAST(epoch_us(publish_ts) // 86400000000 AS INTEGER) AS publish_date
+FROM (SELECT *, row_number() OVER (PARTITION BY partition, "offset") AS rn FROM raw_sales) r WHERE rn = 1
+"""
+
+RAW_SALES_FROM_LATEST_SQL = """
+SELECT partition, "offset", publish_ts, msg_key, transaction_id, product_id, category, quantity, price
+FROM (SELECT *, row_number() OVER (PARTITION BY partition, "offset") AS rn FROM raw_sales) r
+WHERE rn = 1 AND "offset" >= coalesce(
+  (SELECT max(b."offset") + 1 FROM raw_sales b
+   WHERE b.partition = r.partition AND b.publish_ts < TIMESTAMPTZ '2026-03-05 00:00:00+00'), 0)
+"""
+
+_DAY = """DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER)"""
+_REV = "CAST(sum(quantity * price) AS DECIMAL(38,2))"
+
+SALES_DAILY_CATEGORY_TOTALS_SQL = f"""
+SELECT {_DAY} AS day, category, count(*) AS n_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       {_REV} AS total_revenue
+FROM sales_transactions GROUP BY ALL
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, revenue FROM (
+  SELECT category, product_id, revenue,
+         row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS rank
+  FROM (SELECT category, product_id, {_REV} AS revenue FROM sales_transactions GROUP BY ALL) r) x
+WHERE rank <= 5
+"""
+
+PRODUCT_CATEGORY_ROLLUP_SQL = f"""
+SELECT category, product_id, count(*) AS n_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       {_REV} AS total_revenue
+FROM sales_transactions GROUP BY ROLLUP (category, product_id)
+"""
+
+TRANSACTION_ID_REUSE_SQL = """
+SELECT transaction_id, count(*) AS n_rows, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM sales_transactions GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+CATEGORY_VARIANTS_SQL = """
+SELECT normalized, category, n_rows FROM (
+  SELECT *, count(*) OVER (PARTITION BY normalized) AS n FROM (
+    SELECT category, count(*) AS n_rows,
+           translate(regexp_replace(category, '^ +| +$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') AS normalized
+    FROM sales_transactions GROUP BY category) s) x
+WHERE n > 1
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+SELECT day, category, revenue, day_revenue,
+       CASE WHEN day_revenue <> 0 THEN CAST(revenue AS DOUBLE) / CAST(day_revenue AS DOUBLE) END AS share
+FROM (SELECT *, CAST(sum(revenue) OVER (PARTITION BY day) AS DECIMAL(38,2)) AS day_revenue
+      FROM (SELECT {_DAY} AS day, category, {_REV} AS revenue FROM sales_transactions GROUP BY ALL) r) x
+"""
+
+HOURLY_CATEGORY_REVENUE_TREND_SQL = f"""
+SELECT category, hour, revenue, lag(hour) OVER w AS prev_hour, lag(revenue) OVER w AS prev_revenue,
+       CAST(revenue - lag(revenue) OVER w AS DECIMAL(38,2)) AS change
+FROM (SELECT category, to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS hour, {_REV} AS revenue
+      FROM sales_transactions GROUP BY ALL) r
+WINDOW w AS (PARTITION BY category ORDER BY hour)
+"""

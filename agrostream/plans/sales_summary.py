@@ -160,3 +160,72 @@ def product_heavy_hitters_approx(spark: SparkSession, base: str, share: float =
     total = m.agg(F.count(F.lit(1)).alias("__n"))
     d = counts.join(F.broadcast(total), how="inner")
     return d.where(F.col("n_messages") >= F.lit(share) * F.col("__n")).select("product_id", "n_messages")
+
+
+_KEPT_SQL = f"""
+  SELECT * FROM (
+    SELECT *, clock_ms - (clock_ms % 60000) AS window_start,
+           max(clock_ms) OVER (PARTITION BY partition ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS stream_time,
+           CASE WHEN abs(cents) <= 9999999999 THEN cents END AS p
+    FROM ({_DECODED_SALES_SQL}) d) w
+  WHERE NOT (window_start + 60000 <= stream_time - 60000)
+"""
+
+SALES_SUMMARY_CHANGELOG_SQL = f"""
+SELECT partition, "offset", category, window_start, window_start + 60000 AS window_end,
+  CAST(sum(quantity) OVER w AS BIGINT) AS total_quantity,
+  CAST(sum(CAST(quantity AS HUGEINT) * p) OVER w / 100.0 AS DOUBLE) AS total_revenue
+FROM ({_KEPT_SQL}) k
+WINDOW w AS (PARTITION BY category, window_start ORDER BY partition, "offset" ROWS UNBOUNDED PRECEDING)
+"""
+
+SALES_MINUTE_TOTALS_BY_SALE_TIME_SQL = f"""
+WITH d AS (SELECT *, CASE WHEN abs(cents) <= 9999999999 THEN cents END AS p,
+                  epoch_us("timestamp") // 1000 AS sale_ms,
+                  row_number() OVER (PARTITION BY transaction_id, "timestamp" ORDER BY partition, "offset") AS rn
+           FROM ({_DECODED_SALES_SQL}) x)
+SELECT category, sale_ms - (sale_ms % 60000) AS window_start, sale_ms - (sale_ms % 60000) + 60000 AS window_end,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(CAST(quantity AS HUGEINT) * p) / 100.0 AS DOUBLE) AS total_revenue
+FROM d WHERE rn = 1 GROUP BY ALL
+"""
+
+SALES_MESSAGES_TYPED_SQL = f"""
+SELECT partition, "offset", publish_ts, msg_key, transaction_id, product_id, category, quantity,
+       CAST(CAST(CASE WHEN abs(cents) <= 9999999999 THEN cents END AS DECIMAL(12,0)) * 0.01 AS DECIMAL(10,2))
+         AS price, "timestamp"
+FROM ({_DECODED_SALES_SQL}) d
+"""
+
+SALES_MESSAGES_VALIDATION_SQL = f"""
+SELECT partition, "offset", reason IS NULL AS valid, reason FROM (
+  SELECT partition, "offset",
+    CASE WHEN p IS NULL THEN 'bad_price_bytes'
+         WHEN category IS NULL OR category NOT IN ('fertilizers','seeds','pesticides','equipment','supplies','soil')
+           THEN 'unknown_category'
+         WHEN quantity IS NULL OR quantity < 1 THEN 'bad_quantity'
+         WHEN p <= 0 THEN 'bad_price' END AS reason
+  FROM (SELECT *, CASE WHEN abs(cents) <= 9999999999 THEN cents END AS p FROM ({_DECODED_SALES_SQL}) d) x) y
+"""
+
+SALES_REPLICA_UPSERT_SQL = f"""
+SELECT transaction_id, "timestamp", product_id, category, quantity,
+       CAST(CAST(CASE WHEN abs(cents) <= 9999999999 THEN cents END AS DECIMAL(12,0)) * 0.01 AS DECIMAL(10,2))
+         AS price, partition, "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, "timestamp" ORDER BY partition DESC, "offset" DESC)
+        AS rn FROM ({_DECODED_SALES_SQL}) d) x
+WHERE rn = 1
+"""
+
+SALES_REPUBLISHED_COPIES_SQL = """
+SELECT partition, "offset", transaction_id, first_offset FROM (
+  SELECT *, min("offset") OVER (PARTITION BY partition, transaction_id, "timestamp", product_id, category,
+                                quantity, price) AS first_offset
+  FROM sales_messages) x
+WHERE "offset" > first_offset
+"""
+
+PRODUCT_HEAVY_HITTERS_APPROX_SQL = """
+SELECT product_id, count(*) AS n_messages FROM sales_messages GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM sales_messages)
+"""

@@ -209,3 +209,172 @@ def telemetry_archive(spark: SparkSession, base: str) -> DataFrame:
     path = fresh_dir(spark, "telemetry_archive")
     land_once(r, path)
     return spark.read.parquet(path).select(*r.columns, "publish_date")
+
+
+# DuckDB statements over tables registered under their own names; each states the
+# result of the job of the same name and serves as its test.
+
+def _float_text_sql(x: str) -> str:
+    """DuckDB text of a FLOAT in the layout of the alert messages (plain between 10^-3
+    and 10^7, else d.dddE±x)."""
+    s = f"CAST(abs({x}) AS VARCHAR)"
+    mant = f"split_part({s}, 'e', 1)"
+    ip, fp = f"split_part({mant}, '.', 1)", f"split_part({mant}, '.', 2)"
+    digits = f"rtrim(ltrim({ip} || {fp}, '0'), '0')"
+    exp = (f"(CASE WHEN {s} LIKE '%e%' THEN CAST(split_part({s}, 'e', 2) AS INTEGER) + length({ip}) - 1 "
+           f"WHEN {ip} <> '0' THEN length({ip}) - 1 "
+           f"ELSE -(length({fp}) - length(ltrim({fp}, '0')) + 1) END)")
+    sci = (f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || left({digits}, 1) || '.' || "
+           f"coalesce(nullif(substr({digits}, 2), ''), '0') || 'E' || CAST({exp} AS VARCHAR)")
+    return (f"(CASE WHEN abs({x}) >= 10000000 OR abs({x}) < 0.001 THEN {sci} "
+            f"ELSE CAST({x} AS VARCHAR) END)")
+
+
+_ALERTS_SQL = f"""
+  SELECT partition, "offset", sensor_id, 'HIGH_TEMPERATURE' AS alert_type, "timestamp",
+         'Temperatura superior a 35°C: ' || {_float_text_sql('temperature')} AS details
+  FROM sensor_readings
+  WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND temperature > 35 AND NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%')
+  UNION ALL
+  SELECT partition, "offset", sensor_id, 'LOW_HUMIDITY', "timestamp",
+         'Humedad inferior al 20%: ' || {_float_text_sql('humidity')}
+  FROM sensor_readings
+  WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND humidity < 20 AND NOT (lower(CAST(humidity AS VARCHAR)) LIKE '%nan%')
+"""
+
+SENSOR_ALERTING_SQL = f"SELECT * FROM ({_ALERTS_SQL}) a"
+
+_READ = """sensor_id IS NOT NULL AND "timestamp" IS NOT NULL"""
+_HOUR_MS = """"timestamp" - ("timestamp" % 3600000)"""
+_MS_DAY = """DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER)"""
+_PUB_HOUR = "to_timestamp((epoch_us(publish_ts) // 3600000000) * 3600)"
+_LAG = """(epoch_us(publish_ts) // 1000 - "timestamp")"""
+
+TELEMETRY_VALIDATION_SQL = """
+SELECT partition, "offset", reason IS NULL AS valid, reason FROM (
+  SELECT partition, "offset",
+    CASE WHEN sensor_id IS NULL THEN 'null_sensor_id'
+         WHEN NOT regexp_full_match(sensor_id, 'sensor_[0-9]{3}') THEN 'bad_sensor_id'
+         WHEN "timestamp" IS NULL THEN 'null_timestamp'
+         WHEN temperature IS NULL OR humidity IS NULL OR soil_fertility IS NULL THEN 'null_value'
+         WHEN (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%') OR (lower(CAST(humidity AS VARCHAR)) LIKE '%nan%') OR (lower(CAST(soil_fertility AS VARCHAR)) LIKE '%nan%') THEN 'nan_value' END AS reason
+  FROM sensor_readings) x
+"""
+
+TELEMETRY_DEDUP_SQL = """
+SELECT partition, "offset", publish_ts, msg_key, sensor_id, "timestamp", temperature, humidity, soil_fertility
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, "timestamp", temperature, humidity, soil_fertility
+                                   ORDER BY partition, "offset") AS rn FROM sensor_readings) x
+WHERE rn = 1
+"""
+
+SENSOR_LATEST_READING_SQL = f"""
+SELECT sensor_id, partition, "offset", "timestamp", temperature, humidity, soil_fertility
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY "timestamp" DESC, partition DESC,
+                                   "offset" DESC) AS rn
+      FROM sensor_readings WHERE {_READ}) x
+WHERE rn = 1
+"""
+
+SENSOR_HOURLY_STATS_SQL = f"""
+SELECT sensor_id, {_HOUR_MS} AS hour_start, count(*) AS n_readings,
+  min(CASE WHEN NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%') THEN temperature END) AS min_temperature,
+  max(CASE WHEN NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%') THEN temperature END) AS max_temperature,
+  avg(CASE WHEN NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%') THEN CAST(temperature AS DOUBLE) END) AS avg_temperature,
+  min(CASE WHEN NOT (lower(CAST(humidity AS VARCHAR)) LIKE '%nan%') THEN humidity END) AS min_humidity,
+  max(CASE WHEN NOT (lower(CAST(humidity AS VARCHAR)) LIKE '%nan%') THEN humidity END) AS max_humidity,
+  avg(CASE WHEN NOT (lower(CAST(humidity AS VARCHAR)) LIKE '%nan%') THEN CAST(humidity AS DOUBLE) END) AS avg_humidity
+FROM sensor_readings WHERE {_READ} GROUP BY ALL
+"""
+
+SENSOR_ALERT_COUNTS_HOURLY_SQL = f"""
+SELECT sensor_id, {_HOUR_MS} AS hour_start, alert_type, count(*) AS n_alerts FROM ({_ALERTS_SQL}) a GROUP BY ALL
+"""
+
+TOP_ALERTING_SENSORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_alerts DESC, sensor_id) AS INTEGER) AS rank, sensor_id, n_alerts
+FROM (SELECT sensor_id, count(*) AS n_alerts FROM ({_ALERTS_SQL}) a GROUP BY sensor_id) c
+ORDER BY n_alerts DESC, sensor_id LIMIT 10
+"""
+
+SENSOR_SILENCE_GAPS_SQL = f"""
+SELECT sensor_id, prev AS gap_start, "timestamp" AS gap_end, "timestamp" - prev AS gap_ms FROM (
+  SELECT sensor_id, "timestamp", lag("timestamp") OVER (PARTITION BY sensor_id ORDER BY "timestamp") AS prev
+  FROM (SELECT DISTINCT sensor_id, "timestamp" FROM sensor_readings WHERE {_READ}) d) x
+WHERE "timestamp" - prev > 600000
+"""
+
+ALERT_EPISODES_SQL = f"""
+WITH t AS (SELECT sensor_id, alert_type, "timestamp", count(*) AS n FROM ({_ALERTS_SQL}) a GROUP BY ALL),
+s AS (SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL OR "timestamp" - lag("timestamp") OVER w > 900000
+                     THEN 1 ELSE 0 END AS is_start
+      FROM t WINDOW w AS (PARTITION BY sensor_id, alert_type ORDER BY "timestamp")),
+e AS (SELECT *, sum(is_start) OVER (PARTITION BY sensor_id, alert_type ORDER BY "timestamp"
+                                    ROWS UNBOUNDED PRECEDING) AS ep FROM s)
+SELECT sensor_id, alert_type, min("timestamp") AS episode_start, max("timestamp") AS episode_end,
+       CAST(sum(n) AS BIGINT) AS n_alerts
+FROM e GROUP BY sensor_id, alert_type, ep
+"""
+
+TELEMETRY_LAG_BY_HOUR_SQL = f"""
+SELECT {_PUB_HOUR} AS publish_hour, count(*) AS n_messages,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS n_null_time,
+       count(*) FILTER (WHERE {_LAG} > 60000) AS n_late,
+       count(*) FILTER (WHERE {_LAG} < 0) AS n_ahead,
+       max({_LAG}) AS max_lag_ms
+FROM sensor_readings GROUP BY ALL
+"""
+
+MSG_KEY_MISMATCH_SQL = """
+SELECT partition, "offset", msg_key, sensor_id,
+       CASE WHEN msg_key IS NULL THEN 'null_key' ELSE 'other_key' END AS kind
+FROM sensor_readings
+WHERE sensor_id IS NOT NULL AND (msg_key IS NULL OR msg_key <> sensor_id)
+"""
+
+SENSOR_ID_VARIANTS_SQL = """
+SELECT normalized, sensor_id, n_messages FROM (
+  SELECT *, count(*) OVER (PARTITION BY normalized) AS n FROM (
+    SELECT sensor_id, count(*) AS n_messages,
+           translate(regexp_replace(sensor_id, '^[ \\t]+|[ \\t]+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') AS normalized
+    FROM sensor_readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id) s) x
+WHERE n > 1
+"""
+
+SLIDING_TEMPERATURE_AVERAGE_SQL = f"""
+SELECT sensor_id, window_start, window_start + 300000 AS window_end, count(*) AS n_readings,
+       avg(CASE WHEN NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%') THEN CAST(temperature AS DOUBLE) END) AS avg_temperature
+FROM (SELECT sensor_id, temperature,
+             unnest(generate_series("timestamp" - ("timestamp" % 60000) - 240000,
+                                    "timestamp" - ("timestamp" % 60000), 60000)) AS window_start
+      FROM sensor_readings WHERE {_READ}) x
+GROUP BY ALL
+"""
+
+TEMPERATURE_ZSCORE_ANOMALIES_SQL = """
+WITH s AS (SELECT sensor_id, avg(CAST(temperature AS DOUBLE)) AS mean, stddev_pop(CAST(temperature AS DOUBLE)) AS sd
+           FROM sensor_readings WHERE sensor_id IS NOT NULL AND NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%') GROUP BY sensor_id)
+SELECT r.partition, r."offset", r.sensor_id, r.temperature, (CAST(r.temperature AS DOUBLE) - s.mean) / s.sd AS z
+FROM sensor_readings r JOIN s ON r.sensor_id = s.sensor_id
+WHERE s.sd > 0 AND NOT (lower(CAST(r.temperature AS VARCHAR)) LIKE '%nan%') AND abs(CAST(r.temperature AS DOUBLE) - s.mean) > 3 * s.sd
+"""
+
+DAILY_ALERT_ROLLUP_SQL = f"""
+SELECT {_MS_DAY} AS day, alert_type, count(*) AS n_alerts FROM ({_ALERTS_SQL}) a
+GROUP BY ROLLUP ({_MS_DAY}, alert_type)
+"""
+
+SENSOR_DAILY_ALERT_RATE_SQL = f"""
+SELECT sensor_id, {_MS_DAY} AS day, count(*) AS n_readings,
+       count(*) FILTER (WHERE (temperature > 35 AND NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%'))
+                           OR (humidity < 20 AND NOT (lower(CAST(humidity AS VARCHAR)) LIKE '%nan%'))) AS n_alerting,
+       count(*) FILTER (WHERE (temperature > 35 AND NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%'))
+                           OR (humidity < 20 AND NOT (lower(CAST(humidity AS VARCHAR)) LIKE '%nan%'))) / count(*) AS rate
+FROM sensor_readings WHERE {_READ} GROUP BY ALL
+"""
+
+TELEMETRY_ARCHIVE_SQL = """
+SELECT *, DATE '1970-01-01' + CAST(epoch_us(publish_ts) // 86400000000 AS INTEGER) AS publish_date
+FROM sensor_readings
+"""
