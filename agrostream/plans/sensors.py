@@ -378,3 +378,25 @@ TELEMETRY_ARCHIVE_SQL = """
 SELECT *, DATE '1970-01-01' + CAST(epoch_us(publish_ts) // 86400000000 AS INTEGER) AS publish_date
 FROM sensor_readings
 """
+
+SENSOR_MINUTE_AVERAGES_SQL = f"""
+WITH e AS (
+  SELECT *, "timestamp" - ("timestamp" % 60000) AS window_start FROM sensor_readings
+  WHERE {_READ} AND "timestamp" >= epoch_us(publish_ts) // 1000 - 86400000
+    AND "timestamp" <= epoch_us(publish_ts) // 1000 + 300000),
+w AS (SELECT *, max("timestamp") OVER (PARTITION BY partition ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS st
+      FROM e)
+SELECT sensor_id, window_start, window_start + 60000 AS window_end, count(*) AS n_readings,
+       avg(CASE WHEN NOT (lower(CAST(temperature AS VARCHAR)) LIKE '%nan%') THEN CAST(temperature AS DOUBLE) END)
+         AS avg_temperature
+FROM w WHERE NOT (window_start + 60000 <= st - 60000) GROUP BY ALL
+"""
+
+TELEMETRY_DEDUP_STREAM_SQL = """
+SELECT partition, "offset", publish_ts, msg_key, sensor_id, "timestamp", temperature, humidity, soil_fertility
+FROM (SELECT *, max(epoch_us(publish_ts) // 1000) OVER (
+        PARTITION BY partition, sensor_id, "timestamp", temperature, humidity, soil_fertility
+        ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_ms
+      FROM sensor_readings) x
+WHERE prev_ms IS NULL OR prev_ms < epoch_us(publish_ts) // 1000 - 600000
+"""
