@@ -25,6 +25,12 @@ class ThresholdRule:
     limit: float
     message: str     # text before the value
 
+    def coarse(self) -> Column:
+        """The bare comparison, which the scan can push down (NaN compares high, so it
+        keeps a superset of the rows the rule fires on)."""
+        c = F.col(self.column)
+        return (c > F.lit(self.limit)) if self.op == ">" else (c < F.lit(self.limit))
+
     def fires(self) -> Column:
         c = F.col(self.column)
         hit = (c > F.lit(self.limit)) if self.op == ">" else (c < F.lit(self.limit))
@@ -66,7 +72,10 @@ def raise_alerts(readings: DataFrame, rules: Sequence[ThresholdRule] = DEFAULT_R
     Readings that fire nothing are filtered out before the fan-out, so the filter
     reaches the scan; the fan-out is a generator in the same stage (no shuffle).
     """
-    d = readings.where(alertable(readings) & any_rule_fires(rules))
+    coarse = F.lit(False)
+    for r in rules:
+        coarse = coarse | r.coarse()
+    d = readings.where(alertable(readings) & coarse).where(any_rule_fires(rules))
     d = flag_rules(d, rules)
     if with_details:
         for i, r in enumerate(rules):
