@@ -43,7 +43,7 @@ LOW_HUMIDITY = ThresholdRule("LOW_HUMIDITY", "humidity", "<", 20.0, "Humedad inf
 DEFAULT_RULES = (HIGH_TEMPERATURE, LOW_HUMIDITY)
 
 
-def alertable(df: DataFrame) -> Column:
+def alertable(df: DataFrame | None = None) -> Column:
     """Readings that can raise an alert at all: sensor id and reading time present."""
     return F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull()
 
