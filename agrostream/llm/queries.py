@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrostream.llm import bpe, decontaminate, line_dedup, simhash, toxicity
+from agrostream.config import fresh_dir
+from agrostream.llm import (
+    bpe, decontaminate, line_dedup, main_text, repeated_passages, sanitise, simhash, top_products, toxicity, warc)
+from agrostream.llm.tables import materialise
 from agrostream.sources.tables import read_table
 
 
@@ -68,3 +71,42 @@ def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     found = simhash.near_duplicates(read_table(spark, base, "documents"), shingle_words=3, max_distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_text.extract_main_text(read_table(spark, base, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
+    """How many words each document loses because an earlier one has the same passage."""
+    left = repeated_passages.drop_repeats(read_table(spark, base, "documents"), length=13)
+    return left.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The web pages as read back from compressed archives that hold equal pages once."""
+    folder = fresh_dir(spark, "archives")
+    manifest = materialise(warc.write_archives(read_table(spark, base, "pages"), folder), "manifest")
+    found = warc.read_archives(spark, manifest, folder)
+    page = lambda c: F.regexp_extract(c, "([0-9-]+)$", 1).cast("long")
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth embedding."""
+    scaled = F.transform("embedding", lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * 256).cast("double")))
+    vectors = read_table(spark, base, "embeddings").select("vec_id", scaled.alias("vector"))
+    return top_products.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def private_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of it, and all marked places."""
+    found = sanitise.private_spans(read_table(spark, base, "documents"))
+    place = lambda s: F.concat_ws(":", s.kind, s.start, s.end)
+    of = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    data = F.filter("spans", lambda s: s.kind != "term")
+    return found.select("doc_id", *map(of, ("email", "ip", "card", "phone")),
+                        F.sha2(F.array_join(F.transform(data, place), ","), 256).alias("base_sha256"),
+                        F.array_join(F.transform("spans", place), ",").alias("spans"))
