@@ -27,8 +27,12 @@ from agrostream.llm.tables import map_texts, row_key
 WORD_END = "</w>"
 #: White space of the vocabulary's split pattern (the Unicode property White_Space).
 SPACES = frozenset("\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B))))
-#: Words whose tokens a worker keeps at most.
-CACHED_WORDS = 300_000
+#: Signs that end a word for certain, so that the word before them is encoded once for all.
+CLOSING = b".,!?;:|#$%&*"
+#: Entries in each of a worker's two caches, apart from those of the texts at hand.
+CACHED_WORDS = 200_000
+#: Text or ids that are worked on at once.
+SLICE_BYTES = 4 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -46,10 +50,9 @@ class WordEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.whole = self._load(spec)
-        # Windows consist of text that is normalised already.
-        self.window = self._load(spec | {"normalizer": None})
-        size = self.whole.get_vocab_size(with_added_tokens=True)
-        self.tokens = [self.whole.id_to_token(i) or "" for i in range(size)]
+        # For text that is normalised already.
+        self.plain = self._load(spec | {"normalizer": None})
+        self.tokens = token_names(path)
         special = {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.special = tuple(special.values())
         letters = _byte_letters()
@@ -57,7 +60,8 @@ class WordEncoder:
         self.surface = [
             special[i].encode() if i in special else bytes(letters[c] for c in t.removesuffix(WORD_END) if c in letters)
             for i, t in enumerate(self.tokens)]
-        self.cache: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
 
     @staticmethod
     def _load(spec: dict) -> Tokenizer:
@@ -71,20 +75,36 @@ class WordEncoder:
 
         White space ends a word for certain, so words are encoded apart from each other.
         """
-        words = [t.split() for t in texts]
-        cache = self.cache
-        if len(cache) > CACHED_WORDS:
-            cache.clear()
-        new = list({w for ws in words for w in ws if w not in cache})
-        for start in range(0, len(new), 50_000):
-            part = new[start: start + 50_000]
-            found = self.whole.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        return [b"".join([cache[w] for w in ws]) for ws in words]
-
-    def decode(self, ids: bytes) -> str:
-        """The text of a sequence of ids, special tokens included."""
-        return " ".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
+        for cache in (self.words, self.stems):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        found = []
+        for text in texts:
+            words = text.split()
+            new = {w for w in words if w not in self.words}
+            if new:
+                self._learn(new)
+            found.append(b"".join(map(self.words.__getitem__, words)))
+        return found
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words. Case and closing signs are split off, so that fewer stems are left."""
+        parts = {}
+        for word in words:
+            if b"<|" in word:  # perhaps a special token, which counts as it is written
+                parts[word] = word, b""
+            else:
+                lower = word.lower()
+                stem = lower.rstrip(CLOSING)
+                if not stem.decode("utf-8", "replace")[-1:].isalnum():
+                    stem = lower  # other signs before the closing ones form one run with them
+                parts[word] = stem, lower[len(stem):]
+        new = {x for pair in parts.values() for x in pair if x not in self.stems}
+        for tokenizer, some in ((self.plain, [x for x in new if x.isascii() and b"<|" not in x]),
+                                (self.whole, [x for x in new if not x.isascii() or b"<|" in x])):
+            encoded = tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in some], add_special_tokens=False)
+            self.stems.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(some, encoded))
+        self.words.update((word, self.stems[stem] + self.stems[rest]) for word, (stem, rest) in parts.items())
 
     def _text(self, ids: list[int], open_end: bool) -> str | None:
         """Normalised text of a run of tokens, words apart; None if it cuts a character."""
@@ -103,7 +123,7 @@ class WordEncoder:
             a, b = max(0, len(left) - n), min(len(right), n)
             head, tail = self._text(left[a:], open_end=True), self._text(right[:b], open_end=False)
             if head is not None and tail is not None:
-                found = self.window.encode(head + tail, add_special_tokens=False).ids
+                found = self.plain.encode(head + tail, add_special_tokens=False).ids
                 starts = a == 0 or self.ends[left[a - 1]] or (
                     # Within a word, the outer token must stay as it is. An apostrophe could open
                     # a word of its own at the window's edge, so such a token does not count.
@@ -123,6 +143,15 @@ class WordEncoder:
         return left or right
 
 
+@lru_cache(maxsize=2)
+def token_names(path: str) -> list[str]:
+    """The tokens of a vocabulary file by id."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [names.get(i, "") for i in range(max(names) + 1)]
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
     """The encoder for a vocabulary file, one for each worker process."""
@@ -189,7 +218,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         found = encoder(vocabulary).encode(batch.column("text").cast(pa.binary()).to_pylist())
         return pa.record_batch([batch.column("id"), pa.array(found, pa.binary())], ["id", "token_ids"])
 
-    short = map_texts(narrow.where(F.length("text") <= longest), "text", f"id {kind}, token_ids binary", whole)
+    short = map_texts(narrow.where(F.length("text") <= longest), "text", f"id {kind}, token_ids binary", whole, SLICE_BYTES)
 
     def halves(batch: pa.RecordBatch) -> pa.RecordBatch:
         special, rows = encoder(vocabulary).special, []
@@ -215,8 +244,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     key = f"id {kind}, row1 long, row2 long, copy long, part int, open boolean"
     long = narrow.where(F.length("text") > longest).select("id", "text", *row_key("id", "text")).select(
         "id", F.col("_row1").alias("row1"), F.col("_row2").alias("row2"), F.monotonically_increasing_id().alias("copy"), "text")
-    pieces = map_texts(long, "text", f"{key}, text string", halves).repartition("row1", "part")
-    tokens = map_texts(pieces, "text", f"{key}, token_ids binary", encoded)
+    pieces = map_texts(long, "text", f"{key}, text string", halves, SLICE_BYTES).repartition("row1", "part")
+    tokens = map_texts(pieces, "text", f"{key}, token_ids binary", encoded, SLICE_BYTES)
     rest = tokens.groupBy("row1", "row2", "copy").applyInArrow(joined, f"id {kind}, token_ids binary")
     return short.union(rest).withColumnRenamed("id", id_col)
 
@@ -229,9 +258,9 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids",
     schema = encoded.select(*[c for c in encoded.columns if c != out_col]).schema.add(out_col, "string")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = encoder(vocabulary)
-        texts = [words.decode(x or b"") for x in batch.column(ids_col).to_pylist()]
+        name = token_names(vocabulary).__getitem__
+        texts = [" ".join(map(name, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.column(ids_col).to_pylist()]
         kept = [c for c in batch.schema.names if c != out_col]
         return pa.record_batch([*[batch.column(c) for c in kept], pa.array(texts, pa.string())], [*kept, out_col])
 
-    return map_texts(encoded, ids_col, schema, run)
+    return map_texts(encoded, ids_col, schema, run, SLICE_BYTES)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from agrostream.config import fresh_dir
 
@@ -55,11 +56,12 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 16 <<
             yield batch.slice(start, step)
 
 
-def map_texts(df: DataFrame, text: str, schema: str, fn: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+def map_texts(df: DataFrame, text: str, schema: str | StructType, fn: Callable[[pa.RecordBatch], pa.RecordBatch],
+              max_bytes: int = 16 << 20) -> DataFrame:
     """Apply ``fn`` to bounded record batches of ``df``; ``schema`` describes its result."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, max_bytes):
             yield fn(part)
 
     return df.mapInArrow(run, schema)
