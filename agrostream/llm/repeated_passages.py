@@ -9,6 +9,7 @@ Most suffixes are unique, so they are ruled out early. Of the short word runs wi
 window, the one with the smallest hash is its anchor. Equal windows have equal anchors,
 and neighbouring windows mostly share theirs, so far fewer anchors than windows have to
 be compared. Only windows whose anchor occurs in several documents go on to the tree.
+Copies of a whole text are known by its hash and need no tree at all.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrostream.llm.tables import map_texts, materialise, text_bytes
+from agrostream.llm.tables import hash128, map_texts, materialise, text_bytes
 
 ANCHOR_WORDS = 5
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -87,7 +88,13 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     per_doc = map_texts(known, "text", f"id {kind}, anchors array<long>", find_anchors)
     placed = per_doc.select("id", F.explode("anchors").alias("anchor"))
     several = placed.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("anchor")
-    shared = placed.join(several, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
+
+    # The first of equal texts has all their windows, so the others lose every word and prove nothing.
+    texts = known.where("text is not null").select("id", *hash128(F.col("text"), "text1", "text2"))
+    firsts = texts.groupBy("text1", "text2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = materialise(texts.join(firsts, ["text1", "text2"]).where("id > first").select("id", F.lit(True).alias("copy")), "copies")
+
+    shared = placed.join(several, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared")).join(copies, "id", "left_anti")
 
     def find_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         starts, nodes = [], []
@@ -101,14 +108,17 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     windows = map_texts(known.join(shared, "id"), "text", f"id {kind}, starts array<int>, nodes array<long>", find_windows)
     leaves = materialise(windows, "windows").select("id", F.explode(F.arrays_zip("starts", "nodes")).alias("w")).select(
         "id", F.col("w.starts").alias("start"), F.col("w.nodes").alias("node"))
-    nodes = leaves.groupBy("node").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("node", "first")
+    nodes = leaves.groupBy("node").agg(F.min("id").alias("first"))
     repeats = leaves.join(nodes, "node").where("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         total, removed, kept, digests = [], [], [], []
-        for text, starts in zip(text_bytes(batch.column("text")), batch.column("starts")):
+        for text, starts, copy in zip(text_bytes(batch.column("text")), batch.column("starts"), batch.column("copy").to_pylist()):
             words = text.split()
-            left = without(words, starts.values.to_numpy().astype(np.int64), length) if starts.is_valid else words
+            if copy and len(words) >= length:
+                left = []
+            else:
+                left = without(words, starts.values.to_numpy().astype(np.int64), length) if starts.is_valid else words
             joined = b" ".join(left)
             total.append(len(words))
             removed.append(len(words) - len(left))
@@ -118,4 +128,4 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pa.record_batch(columns, ["id", "n_words", "n_removed", "kept", "kept_sha256"])
 
     schema = f"id {kind}, n_words long, n_removed long, kept string, kept_sha256 string"
-    return map_texts(narrow.join(repeats, "id", "left"), "text", schema, remove).withColumnRenamed("id", id_col)
+    return map_texts(narrow.join(repeats, "id", "left").join(copies, "id", "left"), "text", schema, remove).withColumnRenamed("id", id_col)
