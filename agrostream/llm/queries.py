@@ -18,6 +18,9 @@ from agrostream.llm import (
 from agrostream.llm.tables import materialise
 from agrostream.sources.tables import read_table
 
+#: Labelled documents that a model is trained on at most; their ids are few enough to be broadcast.
+TRAINING_ROWS = 20_000
+
 
 def vocabulary() -> str:
     """Path of the tokenizer file below the folder that ``TOKENIZER_DIR`` names."""
@@ -30,9 +33,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
-    """A toxicity model from the labelled documents that are not held out."""
-    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    """A toxicity model from labelled documents that are not held out, :data:`TRAINING_ROWS` at most."""
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_ROWS)
+    return toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), max_rows=TRAINING_ROWS)
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
