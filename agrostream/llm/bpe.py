@@ -30,7 +30,7 @@ SPACES = frozenset("\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr
 #: Signs that end a word for certain, so that the word before them is encoded once for all.
 CLOSING = b".,!?;:|#$%&*"
 #: Entries in each of a worker's two caches, apart from those of the texts at hand.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 #: Text or ids that are worked on at once.
 SLICE_BYTES = 4 << 20
 
@@ -152,6 +152,11 @@ def token_names(path: str) -> list[str]:
     return [names.get(i, "") for i in range(max(names) + 1)]
 
 
+def _spell(ids: bytes, vocabulary: str) -> str:
+    """The tokens of a sequence of ids, as the tokenizer decodes it."""
+    return " ".join(map(token_names(vocabulary).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
     """The encoder for a vocabulary file, one for each worker process."""
@@ -203,9 +208,12 @@ def join_all(found: list[list[int]], open_cuts: list[bool], words: WordEncoder)
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                 longest: int = 32_768) -> DataFrame:
+                 longest: int = 32_768, decoded: bool = False) -> DataFrame:
     """``(id_col, token_ids)`` for every row: the ids as little-endian unsigned 32-bit numbers.
 
+    With ``decoded``, a column of that name has the text of the ids, as from :func:`decode_ids`,
+    without sending the ids through another process.
+
     ``vocabulary`` is the path of the tokenizer file, which every worker must be able to
     open. Texts of more than ``longest`` characters are encoded in parts.
 
@@ -214,11 +222,17 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     kind = docs.schema[id_col].dataType.simpleString()
     narrow = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
+    result = f"id {kind}, token_ids binary" + ", decoded string" * decoded
+
+    def columns(ids: pa.Array, found: list[bytes]) -> dict[str, pa.Array]:
+        texts = {"decoded": pa.array([_spell(x, vocabulary) for x in found], pa.string())} if decoded else {}
+        return {"id": ids, "token_ids": pa.array(found, pa.binary())} | texts
+
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = encoder(vocabulary).encode(batch.column("text").cast(pa.binary()).to_pylist())
-        return pa.record_batch([batch.column("id"), pa.array(found, pa.binary())], ["id", "token_ids"])
+        return pa.RecordBatch.from_pydict(columns(batch.column("id"), found))
 
-    short = map_texts(narrow.where(F.length("text") <= longest), "text", f"id {kind}, token_ids binary", whole, SLICE_BYTES)
+    short = map_texts(narrow.where(F.length("text") <= longest), "text", result, whole, SLICE_BYTES)
 
     def halves(batch: pa.RecordBatch) -> pa.RecordBatch:
         special, rows = encoder(vocabulary).special, []
@@ -239,14 +253,14 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         table = table.sort_by("part")
         found = [np.frombuffer(x, "<u4").tolist() for x in table["token_ids"].to_pylist()]
         ids = np.array(join_all(found, table["open"].to_pylist(), encoder(vocabulary)), "<u4").tobytes()
-        return pa.table([table["id"].slice(0, 1), pa.array([ids], pa.binary())], ["id", "token_ids"])
+        return pa.table(columns(table["id"].slice(0, 1), [ids]))
 
     key = f"id {kind}, row1 long, row2 long, copy long, part int, open boolean"
     long = narrow.where(F.length("text") > longest).select("id", "text", *row_key("id", "text")).select(
         "id", F.col("_row1").alias("row1"), F.col("_row2").alias("row2"), F.monotonically_increasing_id().alias("copy"), "text")
     pieces = map_texts(long, "text", f"{key}, text string", halves, SLICE_BYTES).repartition("row1", "part")
     tokens = map_texts(pieces, "text", f"{key}, token_ids binary", encoded, SLICE_BYTES)
-    rest = tokens.groupBy("row1", "row2", "copy").applyInArrow(joined, f"id {kind}, token_ids binary")
+    rest = tokens.groupBy("row1", "row2", "copy").applyInArrow(joined, result)
     return short.union(rest).withColumnRenamed("id", id_col)
 
 
@@ -258,8 +272,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids",
     schema = encoded.select(*[c for c in encoded.columns if c != out_col]).schema.add(out_col, "string")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        name = token_names(vocabulary).__getitem__
-        texts = [" ".join(map(name, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.column(ids_col).to_pylist()]
+        texts = [_spell(x or b"", vocabulary) for x in batch.column(ids_col).to_pylist()]
         kept = [c for c in batch.schema.names if c != out_col]
         return pa.record_batch([*[batch.column(c) for c in kept], pa.array(texts, pa.string())], [*kept, out_col])
 

@@ -50,13 +50,12 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Number of tokens of each document, and digests of its token ids and of their text."""
-    return digest_tokens(bpe.encode_texts(read_table(spark, base, "documents"), vocabulary()))
+    return digest_tokens(bpe.encode_texts(read_table(spark, base, "documents"), vocabulary(), decoded=True))
 
 
 def digest_tokens(encoded: DataFrame, *more: str) -> DataFrame:
-    """Digests of encoded documents, with the columns named in ``more``."""
-    decoded = bpe.decode_ids(encoded, vocabulary())
-    return decoded.select("doc_id", *more, (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+    """Digests of encoded and decoded documents, with the columns named in ``more``."""
+    return encoded.select("doc_id", *more, (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -46,7 +46,7 @@ def drop_benchmark_holders(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of every document, with their number and digests. Null and empty texts have none."""
-    return queries.digest_tokens(bpe.encode_texts(docs, queries.vocabulary()), "token_ids")
+    return queries.digest_tokens(bpe.encode_texts(docs, queries.vocabulary(), decoded=True), "token_ids")
 
 
 STAGES = [
