@@ -182,8 +182,8 @@ def decode_record(df: DataFrame, value: str, fields: list[tuple[str, str]], star
             tnb, tlen = f"{prefix}_nb", f"{prefix}_len"
             df = _with_varint(df, v, pos, tlen, tnb)
             start_b = pos + F.col(tnb)
-            good = (ok & (F.col(tnb) > 0) & (F.col(tlen) >= 0) & (start_b + F.col(tlen) - 1 <= n))
-            raw = F.substring(v, start_b, F.col(tlen).cast("int"))
+            good = (ok & (F.col(tnb) > 0) & (F.col(tlen) >= 0) & (F.col(tlen) <= n - start_b + 1))
+            raw = F.substring(v, start_b, F.least(F.col(tlen), n.cast("long")).try_cast("int"))
             text = raw.cast("string")
             good = good & F.coalesce(F.is_valid_utf8(text), F.lit(False))
             df = df.withColumn(out, F.when(good, text))

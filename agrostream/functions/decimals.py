@@ -42,7 +42,7 @@ def decimal_from_bytes(b, precision: int = 10, scale: int = 2) -> Column:
     """DECIMAL(precision, scale) from unscaled bytes; null when empty or out of range."""
     unscaled = unscaled_from_bytes(b)
     limit = 10 ** precision - 1
-    fits = F.abs(unscaled) <= F.lit(limit)
+    fits = unscaled.between(-limit, limit)
     value = unscaled.cast(f"decimal({precision + 1},0)") * F.lit(10 ** -scale).cast(f"decimal({scale + 1},{scale})") \
         if scale > 0 else unscaled.cast(f"decimal({precision},0)")
     return F.when(fits, value.cast(f"decimal({precision},{scale})"))

@@ -107,18 +107,16 @@ def with_float_text(df: DataFrame, src, out: str, only_when: Column | None = Non
 def cents_from_text(c, scale: int = 2) -> Column:
     """DECIMAL(38, scale) of a FLOAT, rounded half away from zero from its shortest text.
 
-    Going through the text keeps 10.025 at 10.03, where rounding the binary value
-    (10.02499961...) gives 10.02. The shortest text can only change the rounding
-    when it ends exactly on the half unit (x.xx5): the shortest decimal is the
-    closest short decimal to the value, so no other half unit can lie between the
-    two. Hence: if the (scale+1)-digit half-even rounding reads back as the same
-    float and ends in 5, round that; otherwise round the value itself. NaN,
-    infinities and values beyond DECIMAL(38) give null.
+    Going through the text keeps 10.025 at 10.03 and 200000.1 at 200000.10, where the
+    binary values (10.02499961... and 200000.09375) give 10.02 and 200000.09. The
+    shortest text is the coarsest rounding of the value that reads back as the same
+    float. If that needs more than ``scale`` + 1 decimals, text and value round alike,
+    since a half unit between them would itself be a shorter text. Holds for values
+    up to 10^9. NaN, infinities and values beyond DECIMAL(38) give null.
     """
     x = col(c)
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     dec = F.when(finite, x.cast("double")).try_cast("decimal(38,18)")
-    nearest = F.bround(dec, scale + 1)
-    tie = (nearest.cast("float") == x) & (F.substring(F.regexp_extract(
-        nearest.cast("string"), r"\.(\d*)", 1), scale + 1, 1) == "5")
-    return F.when(tie, F.round(nearest, scale)).otherwise(F.round(dec, scale)).try_cast(f"decimal(38,{scale})")
+    rounded = [F.bround(dec, digits).cast("decimal(38,10)") for digits in range(-2, scale + 2)]
+    shortest = F.coalesce(*[F.when(r.cast("float") == x, r) for r in rounded])
+    return F.coalesce(F.round(shortest, scale), F.round(dec, scale)).try_cast(f"decimal(38,{scale})")

@@ -15,8 +15,10 @@ def _existing_keys(spark, path: str, key) -> DataFrame | None:
     """Keys already stored at ``path``, or None when no table is there yet."""
     try:
         return spark.read.parquet(path).select(*key)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def land_once(messages: DataFrame, path: str, key=MESSAGE_KEY, time_col: str = "publish_ts") -> DataFrame:

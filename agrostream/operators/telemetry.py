@@ -9,7 +9,7 @@ from ..functions.timeutil import MS_PER_MINUTE, floor_to
 
 PAYLOAD = ["sensor_id", "timestamp", "temperature", "humidity", "soil_fertility"]
 VALUES = ["temperature", "humidity", "soil_fertility"]
-SENSOR_ID_PATTERN = r"^sensor_[0-9]{3}$"
+SENSOR_ID_PATTERN = r"\Asensor_[0-9]{3}\z"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -53,14 +53,15 @@ def validate(readings: DataFrame) -> DataFrame:
 def first_copies(readings: DataFrame, payload=PAYLOAD) -> DataFrame:
     """Keep the first message of each distinct payload in (partition, offset) order.
 
-    Grouping treats null as equal to null and NaN as equal to NaN. Each group is
+    Grouping treats null as equal to null, NaN as equal to NaN and -0.0 as equal to
+    0.0; the kept message has its own values. Each group is
     reduced by a partial aggregation before the shuffle, so a payload repeated
     millions of times costs no more than one repeated twice.
     """
     rest = [c for c in readings.columns if c not in payload and c not in ("partition", "offset")]
-    first = F.min(F.struct("partition", "offset", *rest)).alias("__first")
+    first = F.min(F.struct("partition", "offset", *rest, *payload)).alias("__first")
     return readings.groupBy(*payload).agg(first).select(
-        "__first.partition", "__first.offset", *[F.col(f"__first.{c}") for c in rest], *payload)
+        "__first.partition", "__first.offset", *[F.col(f"__first.{c}") for c in (*rest, *payload)])
 
 
 def sliding_windows(readings: DataFrame, size_ms: int = 5 * MS_PER_MINUTE, step_ms: int = MS_PER_MINUTE) -> DataFrame:

@@ -154,7 +154,7 @@ CLOCK_SKEW_MS = 3_600_000
 def _seen_schema() -> T.StructType:
     payload = [f for f in schemas.READING.fields]
     return T.StructType([T.StructField("partition", T.IntegerType())] + payload +
-                        [T.StructField("last_ms", T.LongType())])
+                        [T.StructField("last_us", T.LongType())])
 
 
 def drop_recent_repeats(batch: DataFrame, seen: DataFrame | None, horizon_ms: int = HORIZON_MS) -> DataFrame:
@@ -165,15 +165,15 @@ def drop_recent_repeats(batch: DataFrame, seen: DataFrame | None, horizon_ms: in
     batches. Inside the batch the comparison is a running maximum of message time
     over lower offsets, computed bucket by bucket so one payload repeated very often
     stays parallel."""
-    d = batch.withColumn("__ms", epoch_ms("publish_ts"))
+    d = batch.withColumn("__us", F.unix_micros("publish_ts"))
     group = ["partition", *PAYLOAD]
-    d = running_max(d, group, offset_bucket("offset"), "offset", "__ms", "__prev_ms", inclusive=False)
+    d = running_max(d, group, offset_bucket("offset"), "offset", "__us", "__prev_us", inclusive=False)
     if seen is not None:
-        s = seen.select(*[F.col(c).alias(f"__s_{c}") for c in group], "last_ms")
+        s = seen.select(*[F.col(c).alias(f"__s_{c}") for c in group], "last_us")
         cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in group]
         d = d.join(s, cond, "left").drop(*[f"__s_{c}" for c in group])
-        d = d.withColumn("__prev_ms", F.greatest("__prev_ms", "last_ms")).drop("last_ms")
-    return d.withColumn("dropped", F.coalesce(F.col("__prev_ms") >= F.col("__ms") - horizon_ms, F.lit(False)))
+        d = d.withColumn("__prev_us", F.greatest("__prev_us", "last_us")).drop("last_us")
+    return d.withColumn("dropped", F.coalesce(F.col("__prev_us") >= F.col("__us") - horizon_ms * 1000, F.lit(False)))
 
 
 def run_dedup(stream: DataFrame, out: str, available_now: bool = True, horizon_ms: int = HORIZON_MS,
@@ -188,12 +188,13 @@ def run_dedup(stream: DataFrame, out: str, available_now: bool = True, horizon_m
         d = drop_recent_repeats(batch, seen, horizon_ms).persist()
         state.write_version(d.where(~F.col("dropped")).select(*batch.columns), kept_root, batch_id)
         group = ["partition", *PAYLOAD]
-        latest = d.groupBy(*group).agg(F.max("__ms").alias("last_ms"))
+        latest = d.groupBy(*group).agg(F.max("__us").alias("last_us"))
         if seen is not None:
-            latest = latest.unionByName(seen).groupBy(*group).agg(F.max("last_ms").alias("last_ms"))
-        newest = d.agg(F.max("__ms")).first()[0]
-        if newest is not None:
-            latest = latest.where(F.col("last_ms") >= F.lit(newest - horizon_ms - clock_skew_ms))
+            latest = latest.unionByName(seen).groupBy(*group).agg(F.max("last_us").alias("last_us"))
+        # Each partition forgets by its own time, as others may run far ahead of it.
+        newest = latest.groupBy(F.col("partition").alias("__p")).agg(F.max("last_us").alias("__newest"))
+        latest = latest.join(F.broadcast(newest), F.col("partition") == F.col("__p")).where(
+            F.col("last_us") >= F.col("__newest") - (horizon_ms + clock_skew_ms) * 1000)
         state.write_version(latest.select(*_seen_schema().names), seen_root, batch_id)
         d.unpersist()
     return run_batches(stream, handle, os.path.join(out, "checkpoint"), available_now)

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def version_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COL}={batch_id}")
 
@@ -24,8 +29,10 @@ def read_version(spark: SparkSession, root: str, batch_id: int, schema) -> DataF
     """The version written by ``batch_id``, or None when there is none."""
     try:
         return spark.read.schema(schema).parquet(version_path(root, batch_id))
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_there(error):
+            return None
+        raise
 
 
 def latest_before(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame | None:
@@ -37,8 +44,10 @@ def latest_before(spark: SparkSession, root: str, batch_id: int, schema) -> Data
         return prior
     try:
         versions = spark.read.parquet(root).select(BATCH_COL).where(F.col(BATCH_COL) < batch_id)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_there(error):
+            return None
+        raise
     last = versions.agg(F.max(BATCH_COL)).first()[0]
     return None if last is None else read_version(spark, root, int(last), schema)
 
@@ -47,5 +56,7 @@ def read_all(spark: SparkSession, root: str) -> DataFrame | None:
     """Every version, with its ``batch_id`` column."""
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_there(error):
+            return None
+        raise

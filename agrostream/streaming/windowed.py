@@ -46,10 +46,27 @@ def _totals_schema(spec: WindowedSpec) -> T.StructType:
     return T.StructType(fields)
 
 
+def _with_closed(delta: DataFrame, closed_root: str, batch_id: int, group: Sequence[str], spec: WindowedSpec) -> DataFrame:
+    """``delta`` with the totals of windows that were closed before, as ``__closed_*`` columns.
+
+    A window is closed once it is final in every partition read so far. A partition that is
+    first read later can still add to it, so closed totals are kept and looked up here. Only
+    the span of time that the batch touches is read.
+    """
+    closed = state.read_all(delta.sparkSession, closed_root)
+    if closed is None:
+        return delta.withColumns({f"__closed_{c}": F.lit(None).cast(t) for c, t in spec.sum_types.items()})
+    low, high = delta.agg(F.min("window_start"), F.max("window_start")).first()
+    closed = closed.where((F.col(state.BATCH_COL) < batch_id) & F.col("window_start").between(low, high))
+    last = closed.groupBy(*group).agg(*[F.max_by(c, state.BATCH_COL).alias(f"__closed_{c}") for c in spec.sums])
+    return delta.join(last, list(group), "left")
+
+
 def process_batch(batch: DataFrame, batch_id: int, root: str, spec: WindowedSpec) -> None:
     """Apply one micro-batch (rows with ``partition``, ``offset`` and the clock)."""
     spark = batch.sparkSession
-    times_root, totals_root, updates_root = (os.path.join(root, p) for p in ("stream_time", "totals", "updates"))
+    times_root, totals_root, updates_root, closed_root = (
+        os.path.join(root, p) for p in ("stream_time", "totals", "updates", "closed"))
     prior_times = state.latest_before(spark, times_root, batch_id, _stream_time_schema())
     prior_totals = state.latest_before(spark, totals_root, batch_id, _totals_schema(spec))
 
@@ -58,16 +75,18 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, spec: WindowedSpec
     group = [*spec.keys, "window_start", "window_end"]
     delta = (marked.where(~F.col("late")).groupBy(*group)
              .agg(*[F.sum(v).cast(spec.sum_types[c]).alias(c) for c, v in spec.sums.items()]))
+    delta = _with_closed(delta, closed_root, batch_id, group, spec)
     if prior_totals is not None:
         p = prior_totals.select(*group, *[F.col(c).alias(f"__p_{c}") for c in spec.sums])
         merged = delta.join(p, group, "left")
         for c in spec.sums:
-            merged = merged.withColumn(c, (F.col(c) + F.coalesce(F.col(f"__p_{c}"), F.lit(0)))
-                                       .cast(spec.sum_types[c])).drop(f"__p_{c}")
+            before = F.coalesce(F.col(f"__p_{c}"), F.col(f"__closed_{c}"), F.lit(0))
+            merged = merged.withColumn(c, (F.col(c) + before).cast(spec.sum_types[c])).drop(f"__p_{c}", f"__closed_{c}")
         untouched = prior_totals.join(delta.select(*group), group, "left_anti")
         totals = untouched.unionByName(merged)
     else:
-        merged, totals = delta, delta
+        merged = delta.drop(*[f"__closed_{c}" for c in spec.sums])
+        totals = merged
     merged = merged.persist()
     state.write_version(spec.finalize(merged), updates_root, batch_id)
 
@@ -77,7 +96,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, spec: WindowedSpec
     times = times.persist()
     horizon = times.agg(F.min("stream_time")).first()[0]
     if horizon is not None:
-        totals = totals.where(F.col("window_end") > F.lit(horizon - spec.grace_ms))
+        is_open = F.col("window_end") > F.lit(horizon - spec.grace_ms)
+        state.write_version(totals.where(~is_open).select(*_totals_schema(spec).names), closed_root, batch_id)
+        totals = totals.where(is_open)
     state.write_version(totals.select(*_totals_schema(spec).names), totals_root, batch_id)
     state.write_version(times, times_root, batch_id)
     for d in (marked, merged, times):

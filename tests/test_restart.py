@@ -57,6 +57,15 @@ def test_summary_stream_restart(spark, data_dir):
     assert sorted_rows(got.collect()) == sorted_rows(sales_summary.summarize(msgs).collect())
 
 
+def test_summary_stream_reads_a_second_partition_later(spark, data_dir):
+    """Windows that the first partition has closed go on when the second one adds to them."""
+    msgs = read_table(spark, os.path.join(data_dir, "sf0.001"), "sales_messages").withColumn(
+        "partition", (F.crc32(F.col("transaction_id").cast("binary")) % 2).cast("int"))
+    out = run_in_two_starts(spark, msgs, schemas.SALES_MESSAGES, jobs.run_sales_summary)
+    got = final_rows(spark, out, ["category"]).select(*sales_summary.SUMMARY_COLUMNS)
+    assert sorted_rows(got.collect()) == sorted_rows(sales_summary.summarize(msgs).collect())
+
+
 def test_staging_stream_restart(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     raw = read_table(spark, base, "raw_sales")
