@@ -1,195 +1,197 @@
-"""Framed binary records, encoded and decoded with built-in Spark expressions.
+"""Framed binary records, encoded and decoded a whole Arrow batch at a time.
 
 Framing: byte 0x00, a 4-byte big-endian schema id, then one record in the Avro
 binary encoding. Strings are the zigzag varint of their UTF-8 length followed by
 the bytes; ints and longs are zigzag varints (7 bits per byte, lowest group first,
-high bit set on every byte but the last); floats are 4 bytes little-endian.
+high bit set on every byte but the last); floats and doubles are 4 and 8 bytes
+little-endian.
 
-Everything stays in the JVM: bytes are read through ``hex``/``conv`` and float bits
-are rebuilt arithmetically with exact power-of-two scaling, so no Python runs per
-row and the expressions fuse into the scan's generated code.
+Every step handles one field of all messages in a batch with numpy, so there is no
+loop over rows, and float bits are copied as they are, those of NaN included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-from .timeutil import col
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 MAX_VARINT_BYTES = 10
+HEADER_BYTES = 5
 
+Fields = list[tuple[str, str]]
 
-def _L(x: int) -> Column:
-    """A BIGINT literal (bitwise operators need both sides of one type)."""
-    return F.lit(x).cast("long")
+SPARK_TYPES = {"string": T.StringType(), "long": T.LongType(), "int": T.IntegerType(),
+               "float": T.FloatType(), "double": T.DoubleType()}
+FIXED_WIDTH = {"float": "<f4", "double": "<f8"}
 
 
-def _byte_at(hexstr: Column, k: int) -> Column:
-    """Unsigned value of byte k (0-based) of a hex string."""
-    return F.conv(F.substring(hexstr, 2 * k + 1, 2), 16, 10).cast("long")
-
-
-def _pow2(n: Column) -> Column:
-    """2.0^n as a double; exact for every power of two a double can hold."""
-    return F.pow(F.lit(2.0), n.cast("double"))
-
-
-def float_from_bits(bits) -> Column:
-    """FLOAT whose IEEE-754 bits are the low 32 bits of a BIGINT column."""
-    bits = col(bits)
-    sign = F.shiftright(bits, 31).bitwiseAND(_L(1))
-    e = F.shiftright(bits, 23).bitwiseAND(_L(255))
-    m = bits.bitwiseAND(_L(0x7FFFFF))
-    mag = F.when(e == 0, m.cast("double") * _pow2(F.lit(-149))) \
-        .otherwise((m + 0x800000).cast("double") * _pow2(e - 150))
-    special = F.when(m != 0, F.lit(float("nan"))).otherwise(F.lit(float("inf")))
-    value = F.when(e == 255, special).otherwise(mag)
-    return F.when(sign == 1, -value).otherwise(value).cast("float")
-
-
-def with_float_bits(df: DataFrame, src, out: str) -> DataFrame:
-    """Add ``out``: IEEE-754 bits of the FLOAT ``src`` as a BIGINT in 0 .. 2^32-1
-    (NaN as the canonical quiet NaN). Done in two projections so the exponent is
-    computed once per row."""
-    x = col(src).cast("double")
-    a = F.abs(x)
-    ex_c = f"__ex_{out}"
-    e0 = F.floor(F.log2(F.when((a > 0) & (a < F.lit(float("inf"))), a))).cast("int")
-    df = df.withColumn(ex_c, e0)
-    e0 = F.col(ex_c)
-    df = df.withColumn(ex_c, F.when(a < _pow2(e0), e0 - 1).when(a >= _pow2(e0 + 1), e0 + 1).otherwise(e0))
-    ex = F.col(ex_c)
-    negative = (x < 0) | ((x == 0) & col(src).cast("string").startswith("-"))
-    sign = F.when(negative, _L(1 << 31)).otherwise(_L(0))
-    sub = (a * _pow2(F.lit(149))).cast("long")
-    normal = F.shiftleft((ex + 127).cast("long"), 23) + ((a * _pow2(23 - ex)).cast("long") - 0x800000)
-    finite = F.when(a == 0, _L(0)).when(ex < -126, sub).otherwise(normal)
-    bits = (F.when(F.isnan(x), _L(0x7FC00000))
-            .when(a == F.lit(float("inf")), sign + _L(0x7F800000))
-            .otherwise(sign + finite))
-    return df.withColumn(out, F.when(col(src).isNotNull(), bits)).drop(ex_c)
-
-
-def _zigzag(v: Column) -> Column:
-    v = v.cast("long")
-    return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
-
-
-def _unzigzag(u: Column) -> Column:
-    return F.shiftrightunsigned(u, 1).bitwiseXOR(-(u.bitwiseAND(_L(1))))
-
-
-def varint_bytes(v) -> Column:
-    """Zigzag varint encoding of an INT or BIGINT column as BINARY."""
-    z = _zigzag(col(v))
-    groups = [F.shiftrightunsigned(z, 7 * k).bitwiseAND(_L(127)) for k in range(MAX_VARINT_BYTES)]
-    nbytes = F.lit(1)
-    for k in range(1, MAX_VARINT_BYTES):
-        nbytes = nbytes + F.when(F.shiftrightunsigned(z, 7 * k) != 0, 1).otherwise(0)
-    parts = []
-    for k in range(MAX_VARINT_BYTES):
-        byte = F.when(nbytes - 1 > k, groups[k] + 128).otherwise(groups[k])
-        parts.append(F.when(nbytes > k, F.lpad(F.hex(byte), 2, "0")))
-    return F.unhex(F.concat_ws("", *parts))
-
-
-def string_bytes(s) -> Column:
-    """Avro string: varint byte length, then UTF-8 bytes."""
-    b = F.encode(col(s), "UTF-8")
-    return F.concat(varint_bytes(F.octet_length(b)), b)
-
-
-def float_le_bytes(bits) -> Column:
-    """Four little-endian bytes of float bits (see ``with_float_bits``)."""
-    h = F.lpad(F.hex(col(bits)), 8, "0")
-    le = F.concat(F.substring(h, 7, 2), F.substring(h, 5, 2), F.substring(h, 3, 2), F.substring(h, 1, 2))
-    return F.unhex(le)
-
-
-def frame_header(schema_id: int) -> Column:
-    """Byte 0x00 and the schema id as 4 big-endian bytes."""
-    return F.unhex(F.lit("00" + format(schema_id & 0xFFFFFFFF, "08X")))
-
-
-ENCODERS = {
-    "string": string_bytes,
-    "long": varint_bytes,
-    "int": varint_bytes,
-}
-
-
-def encode_record(df: DataFrame, fields: list[tuple[str, str]], schema_id: int, out: str) -> DataFrame:
-    """Add ``out``: the framed record of the given (column, avro type) fields, in that order."""
-    parts = [frame_header(schema_id)]
-    tmp = []
-    for name, t in fields:
-        if t == "float":
-            b = f"__bits_{name}"
-            df = with_float_bits(df, name, b)
-            tmp.append(b)
-            parts.append(float_le_bytes(b))
-        else:
-            parts.append(ENCODERS[t](F.col(name)))
-    return df.withColumn(out, F.concat(*parts)).drop(*tmp)
-
-
-def _with_varint(df: DataFrame, v: Column, pos: Column, val_c: str, nb_c: str) -> DataFrame:
-    """Add the value and byte count of the zigzag varint at ``pos``; byte count 0 when malformed."""
-    vh_c = f"{val_c}_hex"
-    hx = F.hex(F.substring(v, pos, MAX_VARINT_BYTES))
-    df = df.withColumn(vh_c, F.regexp_extract(hx, r"^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])", 1))
-    vh = F.col(vh_c)
-    df = df.withColumn(nb_c, (F.length(vh) / 2).cast("int"))
-    nb = F.col(nb_c)
-    u = _L(0)
-    for k in range(MAX_VARINT_BYTES):
-        term = F.shiftleft(_byte_at(vh, k).bitwiseAND(_L(127)), 7 * k)
-        u = u.bitwiseOR(F.when(nb > k, term).otherwise(_L(0)))
-    df = df.withColumn(val_c, u)
-    return df.withColumn(val_c, _unzigzag(F.col(val_c))).drop(vh_c)
-
-
-def decode_record(df: DataFrame, value: str, fields: list[tuple[str, str]], start: int, prefix: str) -> DataFrame:
-    """Append the fields of one record read from byte ``start`` (1-based) of ``value``.
-
-    Adds ``{prefix}{name}`` for every field and ``{prefix}ok`` (true when every field
-    decodes and the body is used up exactly). Each field is parsed in its own
-    projection step, so positions are computed once per row.
+def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Byte strings of the given sizes that lie one after another in ``data``."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def varint_bytes(values: np.ndarray) -> pa.Array:
+    """Zigzag varints of 64-bit integers."""
+    zigzag = ((values << 1) ^ (values >> 63)).view(np.uint64)
+    rest = zigzag[:, None] >> (7 * np.arange(MAX_VARINT_BYTES, dtype=np.uint64))
+    used = rest != 0
+    used[:, 0] = True
+    groups = (rest & np.uint64(127)).astype(np.uint8)
+    groups[:, :-1] |= used[:, 1:].astype(np.uint8) << 7
+    return _binary(groups[used], used.sum(axis=1))
+
+
+def _field_bytes(column: pa.Array, kind: str) -> list[pa.Array]:
+    if kind == "string":
+        text = column.cast(pa.binary()).fill_null(b"")
+        return [varint_bytes(pc.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64)), text]
+    values = column.fill_null(0).to_numpy(zero_copy_only=False)
+    if kind in FIXED_WIDTH:
+        raw = np.ascontiguousarray(values, FIXED_WIDTH[kind])
+        return [_binary(raw.view(np.uint8), np.full(len(raw), raw.itemsize))]
+    return [varint_bytes(values.astype(np.int64))]
+
+
+def encode_record(df: DataFrame, fields: Fields, schema_id: int, out: str) -> DataFrame:
+    """Add ``out``: the framed record of the given (column, type) fields, in that order.
+
+    A row with a null field gets a null record.
+    """
+    kept = [c for c in df.columns if c != out or c in dict(fields)]
+    header = pa.scalar(b"\0" + (schema_id & 0xFFFFFFFF).to_bytes(4, "big"), pa.binary())
+    separator = pa.scalar(b"", pa.binary())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, complete = [], pa.array(np.ones(batch.num_rows, bool))
+            for name, kind in fields:
+                column = batch.column(name)
+                parts += _field_bytes(column, kind)
+                complete = pc.and_(complete, column.is_valid())
+            record = pc.binary_join_element_wise(header, *parts, separator)
+            record = pc.if_else(complete, record, pa.scalar(None, pa.binary()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, record], [*batch.schema.names, out])
+
+    source = df.select(*kept)
+    return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField(out, T.BinaryType())]))
+
+
+class RecordReader:
+    """Reads the fields of many records side by side; ``ok`` tells which are sound so far."""
+
+    def __init__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray):
+        self.data = data if len(data) else np.zeros(1, np.uint8)
+        self.at, self.end = start.astype(np.int64), end.astype(np.int64)
+        self.ok = np.ones(len(start), bool)
+
+    def _peek(self, width: int) -> np.ndarray:
+        """The next bytes of each record; 0xFF, which ends no varint, beyond its end."""
+        places = self.at[:, None] + np.arange(width)
+        found = self.data[np.minimum(places, len(self.data) - 1)]
+        return np.where(places < self.end[:, None], found, np.uint8(255))
+
+    def _advance(self, size: np.ndarray | int, sound: np.ndarray) -> None:
+        self.ok &= sound
+        self.at = np.where(self.ok, self.at + size, self.at)
+
+    def varint(self) -> np.ndarray:
+        raw = self._peek(MAX_VARINT_BYTES)
+        last = raw < 128
+        size = last.argmax(axis=1) + 1
+        groups = np.where(np.arange(MAX_VARINT_BYTES) < size[:, None], raw & 127, 0).astype(np.uint64)
+        value = np.bitwise_or.reduce(groups << (7 * np.arange(MAX_VARINT_BYTES, dtype=np.uint64)), axis=1)
+        self._advance(size, last.any(axis=1))
+        return ((value >> np.uint64(1)) ^ (np.uint64(0) - (value & np.uint64(1)))).view(np.int64)
+
+    def fixed(self, kind: str) -> np.ndarray:
+        width = np.dtype(FIXED_WIDTH[kind]).itemsize
+        raw = np.ascontiguousarray(self._peek(width))
+        self._advance(width, self.at + width <= self.end)
+        return raw.view(FIXED_WIDTH[kind]).ravel()
+
+    def string(self) -> pa.Array:
+        size = self.varint()
+        fits = (size >= 0) & (size <= self.end - self.at)
+        size = np.where(self.ok & fits, size, 0)
+        before = np.cumsum(size) - size
+        text = _binary(self.data[np.repeat(self.at - before, size) + np.arange(size.sum())], size)
+        self._advance(size, fits)
+        try:
+            return text.cast(pa.string())
+        except pa.ArrowInvalid:  # at least one is not UTF-8: find out which
+            readable = [_is_utf8(t) for t in text.to_pylist()]
+            self.ok &= readable
+            return pc.if_else(pa.array(readable), text, pa.scalar(b"", pa.binary())).cast(pa.string())
+
+    def read(self, kind: str) -> pa.Array:
+        if kind == "string":
+            return self.string()
+        if kind in FIXED_WIDTH:
+            return pa.array(self.fixed(kind))
+        return pa.array(self.varint()).cast(pa.int32() if kind == "int" else pa.int64(), safe=False)
+
+
+def _is_utf8(text: bytes) -> bool:
+    try:
+        text.decode()
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
+def _decode(value: pa.Array, schemas: dict[int, Fields], names: list[str]) -> list[pa.Array]:
+    """Schema id, the fields called ``names`` and the error of each framed message."""
+    n = len(value)
+    ends = np.frombuffer(value.buffers()[1], np.int32)[value.offset: value.offset + n + 1] if n else np.zeros(1, np.int32)
+    data = np.frombuffer(value.buffers()[2] or b"", np.uint8)
+    null = value.is_null().to_numpy(zero_copy_only=False)
+    start, end = ends[:-1], np.where(null, ends[:-1], ends[1:])
+    header = RecordReader(data, start, end)._peek(HEADER_BYTES)
+    whole = end - start >= HEADER_BYTES
+    schema_id = np.ascontiguousarray(header[:, 1:]).view(">i4").ravel().astype(np.int32)
+    error = np.select(
+        [null, (end == start) | (header[:, 0] != 0), ~whole, ~np.isin(schema_id, list(schemas))],
+        ["tombstone", "bad_magic", "corrupt", "unknown_schema"], "").astype(object)
+
+    # The records of each schema are read together; ``place`` tells where a message's fields went.
+    place, found, total = np.full(n, -1), {name: [] for name in names}, 0
+    for known, fields in schemas.items():
+        rows = np.flatnonzero((error == "") & (schema_id == known))
+        reader = RecordReader(data, start[rows] + HEADER_BYTES, end[rows])
+        columns = {name: reader.read(kind) for name, kind in fields}
+        sound = reader.ok & (reader.at == reader.end)
+        place[rows] = np.where(sound, total + np.arange(len(rows)), -1)
+        error[rows[~sound]] = "corrupt"
+        total += len(rows)
+        for name in names:
+            found[name].append(columns[name])
+    taken = pa.array(place, mask=place < 0)
+    return [pa.array(schema_id, mask=~whole), *[pa.concat_arrays(found[name]).take(taken) for name in names],
+            pa.array(error, pa.string(), mask=error == "")]
+
+
+def decode_frames(df: DataFrame, value: str, schemas: dict[int, Fields], names: list[str]) -> DataFrame:
+    """Add ``schema_id``, the fields called ``names`` whatever their order in the writer's
+    schema, and ``error``.
+
+    ``error`` is null when the message decodes and its body is used up exactly, else
+    'tombstone', 'bad_magic', 'unknown_schema' or 'corrupt', checked in that order. A
+    message too short for its header counts as corrupt.
     """
-    v = F.col(value)
-    n = F.octet_length(v)
-    pos_c, ok_c = f"{prefix}_pos", f"{prefix}ok"
-    df = df.withColumn(pos_c, F.lit(start)).withColumn(ok_c, v.isNotNull() & (n >= start - 1))
-    for name, typ in fields:
-        pos, ok = F.col(pos_c), F.col(ok_c)
-        out = f"{prefix}{name}"
-        if typ == "float":
-            h = F.hex(F.substring(v, pos, 4))
-            be = F.concat(F.substring(h, 7, 2), F.substring(h, 5, 2), F.substring(h, 3, 2), F.substring(h, 1, 2))
-            good = ok & (pos + 3 <= n)
-            tb = f"{prefix}_bits"
-            df = df.withColumn(tb, F.when(good, F.conv(be, 16, 10).cast("long")))
-            df = df.withColumn(out, float_from_bits(tb)).drop(tb)
-            df = df.withColumn(ok_c, good).withColumn(pos_c, pos + 4)
-        elif typ in ("long", "int"):
-            tval, tmp = f"{prefix}_val", f"{prefix}_nb"
-            df = _with_varint(df, v, pos, tval, tmp)
-            good = ok & (F.col(tmp) > 0) & (pos + F.col(tmp) - 1 <= n)
-            df = df.withColumn(out, F.when(good, F.col(tval).cast(typ if typ == "long" else "int")))
-            df = df.withColumn(ok_c, good).withColumn(pos_c, pos + F.col(tmp)).drop(tmp, tval)
-        elif typ == "string":
-            tnb, tlen = f"{prefix}_nb", f"{prefix}_len"
-            df = _with_varint(df, v, pos, tlen, tnb)
-            start_b = pos + F.col(tnb)
-            good = (ok & (F.col(tnb) > 0) & (F.col(tlen) >= 0) & (F.col(tlen) <= n - start_b + 1))
-            raw = F.substring(v, start_b, F.least(F.col(tlen), n.cast("long")).try_cast("int"))
-            text = raw.cast("string")
-            good = good & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-            df = df.withColumn(out, F.when(good, text))
-            df = df.withColumn(ok_c, good).withColumn(
-                pos_c, F.when(good, start_b + F.col(tlen)).otherwise(pos)).drop(tnb, tlen)
-        else:
-            raise ValueError(f"unsupported field type {typ}")
-    df = df.withColumn(ok_c, F.col(ok_c) & (F.col(pos_c) == n + 1)).drop(pos_c)
-    return df
+    kinds = dict(next(iter(schemas.values())))
+    added = [T.StructField("schema_id", T.IntegerType()), *[T.StructField(c, SPARK_TYPES[kinds[c]]) for c in names],
+             T.StructField("error", T.StringType())]
+    schema = T.StructType([*df.schema.fields, *added])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            decoded = _decode(batch.column(value), schemas, names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *decoded], schema.names)
+
+    return df.mapInArrow(run, schema)

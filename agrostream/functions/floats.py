@@ -5,103 +5,45 @@ least one digit after the point; magnitudes of 10^7 or more, or below 10^-3, use
 the scientific form ``1.0E7``. Examples: 36.1, 40.0, -999.0, 1.0E7, 9.999E-4.
 
 Spark's plain cast relies on the JVM's own float printer, which on older JVMs may
-print more digits than needed (``3.31719808E8`` for ``3.317198E8``). Here the
-shortest digits are found with built-in expressions: round the value to k
-significant digits for k = 1..9 and keep the first that parses back to the same
-float (nine digits always suffice for a 32-bit float).
-
-The work is split over three projections so that each intermediate value is
-computed once per row; ``with_float_text`` therefore takes and returns a DataFrame.
+print more digits than needed (``3.31719808E8`` for ``3.317198E8``). numpy finds the
+shortest digits on every platform, a whole column at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .timeutil import col
 
-
-def _tmp(name: str) -> str:
-    return f"__{name}_{uuid.uuid4().hex[:8]}"
-
-
-def _plain_text(x: Column) -> Column:
-    """Shortest text of a float with 10^-3 <= |x| < 10^7, by decimal rounding.
-
-    Fewer significant digits means a smaller scale at a fixed magnitude, so the
-    first scale whose half-even rounding reads back as x gives the shortest digits,
-    and half-even keeps the even neighbour on an exact tie.
-    """
-    dec = x.cast("double").cast("decimal(38,20)")
-    candidates = []
-    for scale in range(-6, 13):
-        r = F.bround(dec, scale)
-        candidates.append(F.when(r.cast("float") == x, r.cast("string")))
-    return F.coalesce(*candidates)
+def _text(value: np.float32) -> str:
+    if np.isnan(value):
+        return "NaN"
+    if np.isinf(value):
+        return "Infinity" if value > 0 else "-Infinity"
+    if value == 0 or 1e-3 <= abs(float(value)) < 1e7:
+        return np.format_float_positional(value, unique=True, trim="0")
+    mantissa, exponent = np.format_float_scientific(value, unique=True, trim="0", exp_digits=1).split("e")
+    return f"{mantissa}E{int(exponent)}"
 
 
-def _tidy_plain(t: Column) -> Column:
-    """'36.100' -> '36.1', '40' -> '40.0', '0.0010' -> '0.001'."""
-    stripped = F.when(t.contains("."), F.regexp_replace(t, r"0+$", "")).otherwise(F.concat(t, F.lit(".")))
-    return F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
+@F.pandas_udf(T.StringType())
+def _shortest_text(values: pd.Series) -> pd.Series:
+    """Writes each distinct value of a batch once. Values are told apart by their bits, as 0.0 and -0.0 differ."""
+    distinct, places = np.unique(values.to_numpy(np.float32).view(np.uint32), return_inverse=True)
+    return pd.Series(np.array([_text(v) for v in distinct.view(np.float32)], dtype=object)[places])
 
 
 def with_float_text(df: DataFrame, src, out: str, only_when: Column | None = None) -> DataFrame:
     """Add column ``out``: shortest round-trip text of the FLOAT ``src``.
 
-    ``only_when`` restricts the work to rows where it holds (others get null), so
-    a rule's message text is only built for rows that fire the rule.
+    Rows where ``only_when`` does not hold get null, as null values do.
     """
-    x = col(src)
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))) & (x != 0)
-    if only_when is not None:
-        finite = finite & only_when
-    a = F.abs(x.cast("double"))
-    plain_range = (a >= F.lit(1e-3)) & (a < F.lit(1e7))
-    plain_c, sci_c, exp_c, dig_c, r17_c = _tmp("pl"), _tmp("sci"), _tmp("exp"), _tmp("dig"), _tmp("r17")
-    d = x.cast("double")
-    candidates = []
-    for k in range(1, 10):
-        s = F.format_string(f"%.{k - 1}e", d)
-        candidates.append(F.when(s.cast("float") == x, s))
-    df = (df.withColumn(plain_c, F.when(finite & plain_range, _plain_text(x)))
-            .withColumn(sci_c, F.when(finite & ~plain_range, F.coalesce(*candidates))))
-    df = df.withColumn(r17_c, F.when(F.col(sci_c).isNotNull(), F.format_string("%.16e", d)))
-    sci, r17 = F.col(sci_c), F.col(r17_c)
-    mant = F.substring_index(sci, "e", 1)
-    up_digits = F.regexp_replace(mant, r"[-.]", "")
-    k = F.length(up_digits)
-    # Rounding above is half-up; on an exact tie the printer keeps the even neighbour.
-    d17 = F.regexp_replace(F.substring_index(r17, "e", 1), r"[-.]", "")
-    e17 = F.substring_index(r17, "e", -1).cast("int")
-    trunc = F.substring(d17, F.lit(1), k)
-    tie = (F.substring(d17, k + 1, F.lit(1)) == "5") & F.substring(d17, k + 2, F.lit(64)).rlike("^0*$")
-    trunc_even = F.substring(trunc, k, F.lit(1)).isin("0", "2", "4", "6", "8")
-    trunc_text = F.concat(F.substring(trunc, 1, 1), F.lit("."), F.substring(trunc, F.lit(2), F.lit(64)),
-                          F.lit("e"), e17.cast("string"))
-    use_trunc = tie & trunc_even & (trunc_text.cast("float") == F.abs(x))
-    df = (df.withColumn(exp_c, F.when(use_trunc, e17).otherwise(F.substring_index(sci, "e", -1).cast("int")))
-            .withColumn(dig_c, F.regexp_replace(F.when(use_trunc, trunc).otherwise(up_digits), r"0+$", "")))
-    exp, digits = F.col(exp_c), F.col(dig_c)
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    sci_frac = F.substring(digits, F.lit(2), F.lit(64))
-    scientific = F.concat(sign, F.substring(digits, 1, 1), F.lit("."),
-                          F.when(F.length(sci_frac) == 0, F.lit("0")).otherwise(sci_frac),
-                          F.lit("E"), exp.cast("string"))
-    zero_text = F.when(x.cast("string").startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0"))
-    text = (F.when(F.col(plain_c).isNotNull(), _tidy_plain(F.col(plain_c)))
-            .when(sci.isNotNull(), scientific)
-            .when(x.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(x), F.lit("NaN"))
-            .when(x == F.lit(float("inf")), F.lit("Infinity"))
-            .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
-            .when(x == 0, zero_text))
-    if only_when is not None:
-        text = F.when(only_when, text)
-    return df.withColumn(out, text).drop(plain_c, sci_c, exp_c, dig_c, r17_c)
+    wanted = col(src).isNotNull() if only_when is None else only_when & col(src).isNotNull()
+    return df.withColumn(out, F.when(wanted, _shortest_text(F.when(wanted, col(src)))))
 
 
 def cents_from_text(c, scale: int = 2) -> Column:

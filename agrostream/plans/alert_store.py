@@ -43,7 +43,7 @@ def alert_events_validation(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_encode(spark: SparkSession, base: str) -> DataFrame:
     """Alert rows as keyed, framed binary messages (schema id 42)."""
-    ev = read_table(spark, base, "alert_events")
+    ev = read_table(spark, base, "alert_events").select("partition", "offset", *CONTENT)
     d = avro.encode_record(ev, ALERT_FIELDS, ALERT_SCHEMA_ID, "value")
     return d.select("partition", "offset", F.encode("sensor_id", "UTF-8").alias("key"), "value")
 

@@ -17,44 +17,11 @@ READING_WRITER_SCHEMAS = {
         ("soil_fertility", "float"), ("timestamp", "long")],
 }
 READING_FIELDS = ["sensor_id", "timestamp", "temperature", "humidity", "soil_fertility"]
-HEADER_BYTES = 5
 
 
 def decode_frames(frames: DataFrame, value_col: str = "value", schemas=READING_WRITER_SCHEMAS) -> DataFrame:
-    """Add ``schema_id``, the reader fields (by name, whatever the writer order) and
-    ``error``: null when the value decodes and its body is used up exactly, else
-    'tombstone', 'bad_magic', 'unknown_schema' or 'corrupt' (checked in that order).
-    A value too short to hold the header counts as corrupt."""
-    v = F.col(value_col)
-    n = F.octet_length(v)
-    d = frames.withColumn("schema_id", F.when(n >= HEADER_BYTES,
-                                              F.conv(F.hex(F.substring(v, 2, 4)), 16, -10).cast("long")
-                                              .bitwiseAND(F.lit(0xFFFFFFFF).cast("long")))
-                          .cast("long"))
-    d = d.withColumn("schema_id", F.when(F.col("schema_id") >= 1 << 31, F.col("schema_id") - (1 << 32))
-                     .otherwise(F.col("schema_id")).cast("int"))
-    for sid, fields in schemas.items():
-        d = avro.decode_record(d, value_col, fields, HEADER_BYTES + 1, f"__s{sid}_")
-    known = list(schemas)
-    magic_ok = (n >= 1) & (F.hex(F.substring(v, 1, 1)) == "00")
-    decoded_ok = F.lit(False)
-    for sid in known:
-        decoded_ok = decoded_ok | ((F.col("schema_id") == sid) & F.col(f"__s{sid}_ok"))
-    error = (F.when(v.isNull(), F.lit("tombstone"))
-             .when(~magic_ok, F.lit("bad_magic"))
-             .when(n < HEADER_BYTES, F.lit("corrupt"))
-             .when(~F.col("schema_id").isin(*known), F.lit("unknown_schema"))
-             .when(~decoded_ok, F.lit("corrupt")))
-    d = d.withColumn("error", error)
-    for name in READING_FIELDS:
-        picked = None
-        for sid in known:
-            branch = F.col(f"__s{sid}_{name}")
-            picked = (F.when(F.col("schema_id") == sid, branch) if picked is None
-                      else picked.when(F.col("schema_id") == sid, branch))
-        d = d.withColumn(name, F.when(F.col("error").isNull(), picked))
-    temp = [c for c in d.columns if c.startswith("__s")]
-    return d.drop(*temp)
+    """Framed readings with their fields and, where a message cannot be decoded, an ``error``."""
+    return avro.decode_frames(frames, value_col, schemas, READING_FIELDS)
 
 
 def telemetry_decode(spark: SparkSession, base: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Column functions: float text, cent rounding, decimal bytes, the binary codec."""
 
 import decimal
-import struct
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from agrostream.functions import avro, decimals, floats
@@ -73,18 +73,39 @@ def test_alert_frame_example(spark):
     assert v == "000000002A" + "047331" + "0241" + "D00F" + "0278"
 
 
-def test_varint_and_float_round_trip(spark):
+def test_records_round_trip(spark):
     longs = [0, 1, -1, 63, -64, 64, 1000, -1000, 2 ** 31 - 1, -2 ** 31, 2 ** 62, -2 ** 63, 2 ** 63 - 1]
-    df = spark.createDataFrame([(x, None) for x in longs], "x long, f float")
-    enc = avro.encode_record(df, [("x", "long")], 1, "v")
-    dec = avro.decode_record(enc, "v", [("x", "long")], 6, "d_").select("x", "d_x", "d_ok").collect()
-    assert all(r.x == r.d_x and r.d_ok for r in dec)
     rng = np.random.default_rng(5)
-    fl = rng.integers(0, 2 ** 32, size=5000, dtype=np.uint64).astype(np.uint32).view(np.float32)
-    fl = fl[~np.isnan(fl)]
-    pdf = pd.DataFrame({"f": fl, "bits": fl.view(np.uint32).astype(np.int64)})
-    got = avro.with_float_bits(spark.createDataFrame(pdf, "f float, bits long"), "f", "b").toPandas()
-    assert (got.b.values == pdf.bits.values).all()
-    back = spark.createDataFrame(pdf, "f float, bits long").select(avro.float_from_bits("bits").alias("g")).toPandas()
-    assert (back.g.values.astype(np.float32).view(np.uint32) == fl.view(np.uint32)).all()
-    assert struct.pack(">f", 1.0).hex() == "3f800000"
+    bits = rng.integers(0, 2 ** 32, size=5000, dtype=np.uint64).astype(np.uint32)
+    bits[:3] = 0x7FC00001, 0xFFC00000, 0x80000000  # two unusual NaNs and -0.0
+    fields = [("s", "string"), ("x", "long"), ("f", "float"), ("d", "double")]
+    rows = pa.table({"s": ["", "ñ", "a" * 200, "\U0001f33e"] * 1250, "x": pa.array((longs * 400)[:5000], pa.int64()),
+                     "f": bits.view(np.float32), "d": rng.normal(size=5000)})
+    df = spark.createDataFrame(rows).select(
+        F.col("s").alias("s0"), F.col("x").alias("x0"), F.col("f").alias("f0"), F.col("d").alias("d0"), "*")
+    enc = avro.encode_record(df, fields, 3, "v").drop("s", "x", "f", "d")
+    got = avro.decode_frames(enc, "v", {3: fields}, ["s", "x", "f", "d"])
+    assert got.where("error is not null or s <> s0 or x <> x0 or d <> d0 or not f <=> f0").count() == 0
+    table = got.select("f0", "f").toArrow()
+    assert (table["f0"].to_numpy().view(np.uint32) == table["f"].to_numpy().view(np.uint32)).all()
+
+
+def test_every_kind_of_bad_frame(spark):
+    fields = [("s", "string"), ("x", "long")]
+    good = "0000000001" + "0278" + "02"
+    # Made-up messages: each breaks one rule of the framing.
+    cases = [(good, None), (None, "tombstone"), ("", "bad_magic"), ("01" + good[2:], "bad_magic"), ("000000", "corrupt"),
+             ("0000000009", "unknown_schema"), ("0000000001", "corrupt"), (good + "00", "corrupt"), (good[:-2], "corrupt"),
+             ("0000000001" + "02FF" + "02", "corrupt"), ("0000000001" + "01" + "02", "corrupt"),
+             ("0000000001" + "FEFFFFFFFFFFFFFFFF01" + "02", "corrupt"), ("0000000001" + "FF" * 12, "corrupt")]
+    df = spark.createDataFrame([(i, None if h is None else bytes.fromhex(h)) for i, (h, _) in enumerate(cases)], "i int, v binary")
+    got = avro.decode_frames(df, "v", {1: fields}, ["x", "s"]).orderBy("i").collect()
+    assert [r.error for r in got] == [e for _, e in cases]
+    assert [(r.s, r.x) for r in got] == [("x", 1)] + [(None, None)] * (len(cases) - 1)
+
+
+def test_random_bytes_never_stop_decoding(spark):
+    rng = np.random.default_rng(8)
+    df = spark.createDataFrame([(b"\0\0\0\0\x01" + rng.bytes(int(n)),) for n in rng.integers(0, 40, 3000)], "v binary")
+    fields = [("s", "string"), ("x", "long"), ("f", "float")]
+    assert avro.decode_frames(df, "v", {1: fields}, ["s", "x", "f"]).where("error is null and s is null").count() == 0
