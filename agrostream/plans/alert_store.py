@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import avro
 from ..operators.documents import assign_object_ids
 from ..sources.commits import restart_offsets
+from ..sources.delivery import Outlet, deliver_checked, from_offsets, next_offsets, offset_map
 from ..sources.tables import end_offsets, read_table
 
 CONTENT = ["sensor_id", "alert_type", "timestamp", "details"]
@@ -17,35 +18,58 @@ ALERT_SCHEMA_ID = 42
 ALERT_FIELDS = [("sensor_id", "string"), ("alert_type", "string"), ("timestamp", "long"), ("details", "string")]
 
 
-def alert_document_sink(spark: SparkSession, base: str) -> DataFrame:
-    """One document per alert message, fields copied, with a new unique ``_id``."""
-    ev = read_table(spark, base, "alert_events")
-    return assign_object_ids(ev).select("_id", *CONTENT)
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """Alerts as messages of the alert topic: keyed by sensor and framed, with their fields beside."""
+    framed = avro.encode_record(alerts, ALERT_FIELDS, ALERT_SCHEMA_ID, "value")
+    return framed.select("partition", "offset", F.encode("sensor_id", "UTF-8").alias("key"), "value", *CONTENT)
 
 
-def alert_sink_resume(spark: SparkSession, base: str, connector: str = "alerts-doc-sink") -> DataFrame:
-    """Alert messages the document sink must write again after a restart from its last commit."""
-    ev = read_table(spark, base, "alert_events")
-    starts = restart_offsets(read_table(spark, base, "connector_offsets"), connector)
-    d = ev.join(starts, "partition", "left")
-    return d.where(F.col("offset") >= F.coalesce(F.col("committed_offset"), F.lit(0))).select(
-        "partition", "offset", *CONTENT)
+def alert_documents(alerts: DataFrame) -> DataFrame:
+    """One document per alert, fields copied, with a new unique ``_id``."""
+    return assign_object_ids(alerts).select("_id", *CONTENT)
+
+
+def alert_document_sink(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Writes one document per alert message, then commits the offsets; the documents stored.
+
+    Another run on the same ``folder`` goes on after the offsets committed there.
+    """
+    outlet = Outlet(spark, "alert_document_sink", folder)
+    new = read_table(spark, base, "alert_events").where(from_offsets(outlet.offsets()))
+    outlet.deliver({"documents": alert_documents(new)}, next_offsets(new))
+    return outlet.read("documents")
+
+
+def alert_sink_resume(spark: SparkSession, base: str, connector: str = "alerts-doc-sink",
+                      folder: str | None = None) -> DataFrame:
+    """Restarts the document sink from its last commit; the alert messages it wrote again.
+
+    The documents are written first and the new offsets committed last.
+    """
+    outlet = Outlet(spark, "alert_sink_resume", folder)
+    starts = offset_map(restart_offsets(read_table(spark, base, "connector_offsets"), connector)) | outlet.offsets()
+    new = read_table(spark, base, "alert_events").where(from_offsets(starts))
+    documents = assign_object_ids(new).select("partition", "offset", "_id", *CONTENT)
+    outlet.deliver({"documents": documents}, next_offsets(new))
+    return outlet.read("documents").drop("_id")
 
 
 def alert_events_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Alert messages tagged with an unknown type or a key that disagrees with the payload."""
+    """Alert messages tagged with an unknown type or a key that disagrees with the payload.
+
+    Valid messages are passed on; the others go to the quarantine.
+    """
     ev = read_table(spark, base, "alert_events")
     reason = (F.when(~F.coalesce(F.col("alert_type").isin(*ALERT_TYPES), F.lit(False)), F.lit("unknown_type"))
               .when(F.col("msg_key").isNull() | (F.col("msg_key") != F.col("sensor_id")), F.lit("key_mismatch")))
-    return ev.select("partition", "offset", reason.alias("reason")).select(
-        "partition", "offset", F.col("reason").isNull().alias("valid"), "reason")
+    checked = deliver_checked(spark, "alert_events_validation", ev, lambda m: m.withColumn("reason", reason), "reason is not null")
+    return checked.select("partition", "offset", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def alert_encode(spark: SparkSession, base: str) -> DataFrame:
     """Alert rows as keyed, framed binary messages (schema id 42)."""
     ev = read_table(spark, base, "alert_events").select("partition", "offset", *CONTENT)
-    d = avro.encode_record(ev, ALERT_FIELDS, ALERT_SCHEMA_ID, "value")
-    return d.select("partition", "offset", F.encode("sensor_id", "UTF-8").alias("key"), "value")
+    return alert_messages(ev).select("partition", "offset", "key", "value")
 
 
 def alert_count(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import avro
+from ..sources.delivery import deliver_checked
 from ..sources.tables import read_table
 
 # Writer schemas of telemetry messages by schema id: field order as written.
@@ -25,9 +26,11 @@ def decode_frames(frames: DataFrame, value_col: str = "value", schemas=READING_W
 
 
 def telemetry_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Framed telemetry decoded into typed readings; undecodable messages carry an error."""
+    """Framed telemetry decoded into typed readings; undecodable messages carry an error
+    and are set aside in the quarantine."""
     frames = read_table(spark, base, "telemetry_frames").select("partition", "offset", "value")
-    return decode_frames(frames).select("partition", "offset", "schema_id", *READING_FIELDS, "error")
+    decoded = deliver_checked(spark, "telemetry_decode", frames, decode_frames, "error is not null")
+    return decoded.select("partition", "offset", "schema_id", *READING_FIELDS, "error")
 
 
 def encode_readings(readings: DataFrame, schema_id: int = 1, out: str = "value") -> DataFrame:

@@ -12,7 +12,7 @@ from ..functions import avro
 from ..functions.decimals import decimal_from_bytes
 from ..functions.timeutil import utc_date
 from ..sources.tables import read_table
-from .sales_summary import sales_summary
+from .sales_summary import summarize
 
 SUMMARY_SCHEMA_ID = 43
 SUMMARY_FIELDS = [("category", "string"), ("total_quantity", "long"), ("total_revenue", "double"),
@@ -68,7 +68,7 @@ def sales_summary_messages(spark: SparkSession, base: str) -> DataFrame:
 
     The topic is a new Parquet folder below the shared checkpoint folder; its rows are returned.
     """
-    framed = avro.encode_record(sales_summary(spark, base), SUMMARY_FIELDS, SUMMARY_SCHEMA_ID, "value")
+    framed = avro.encode_record(summarize(read_table(spark, base, "sales_messages")), SUMMARY_FIELDS, SUMMARY_SCHEMA_ID, "value")
     messages = framed.select(F.encode("category", "UTF-8").alias("key"), "window_start", "value")
     topic = fresh_dir(spark, "summary_topic")
     messages.write.parquet(topic)

@@ -15,7 +15,8 @@ from ..operators import extract as ex
 from ..operators import staging as sg
 from ..operators.lake import land_once
 from ..operators.telemetry import ascii_lower
-from ..sources.commits import restart_cursor
+from ..sources.commits import restart_cursor, restart_offsets
+from ..sources.delivery import Outlet, from_offsets, next_offsets, offset_map
 from ..sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -45,10 +46,54 @@ def _money(c):
 
 # staging -----------------------------------------------------------------
 
-def sales_staging_load(spark: SparkSession, base: str) -> DataFrame:
-    """Rows the staging load appends to the stored table (one per new key)."""
-    accepted, _ = sg.load(read_table(spark, base, "raw_sales"), _stored(spark, base))
-    return accepted
+def stage(outlet: Outlet, raw: DataFrame, stored: DataFrame | None, starts: dict[int, int] | None = None) -> DataFrame:
+    """Load the raw sales that ``outlet`` has not taken yet; the messages read.
+
+    Accepted rows are appended, refused ones quarantined with their reason, and the offsets
+    committed last. ``starts`` are the positions to begin at before the first delivery.
+    """
+    new = raw.where(from_offsets((starts or {}) | outlet.offsets()))
+    known = [t.select(*sg.KEY) for t in (stored, outlet.read("appended")) if t is not None]
+    keys = known[0] if known else raw.sparkSession.createDataFrame([], "transaction_id string, timestamp timestamp")
+    for more in known[1:]:
+        keys = keys.union(more)
+    accepted, rejects = sg.load(new, keys)
+    outlet.deliver({"appended": accepted, "quarantine": rejects}, next_offsets(new))
+    return new
+
+
+def sales_staging_load(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Loads raw sales into the stored table; the rows appended (one per new key).
+
+    Another run on the same ``folder`` goes on after the offsets committed there.
+    """
+    outlet = Outlet(spark, "sales_staging_load", folder)
+    stage(outlet, read_table(spark, base, "raw_sales"), _stored(spark, base))
+    return outlet.read("appended")
+
+
+def sales_staging_resume(spark: SparkSession, base: str, connector: str = "sales-db-sink", folder: str | None = None) -> DataFrame:
+    """Restarts the staging load from its last committed offsets and accounts for every message.
+
+    Per partition: where the load began, where the next one begins, and how many messages
+    were appended and refused. Copies of one message count once.
+    """
+    outlet = Outlet(spark, "sales_staging_resume", folder)
+    starts = offset_map(restart_offsets(read_table(spark, base, "connector_offsets"), connector)) | outlet.offsets()
+    raw = read_table(spark, base, "raw_sales")
+    earlier = outlet.read("quarantine")
+    read = stage(outlet, sg.collapse_rereads(raw).drop("n_copies"), _stored(spark, base), starts)
+    rejects = outlet.read("quarantine")
+    if earlier is not None:
+        rejects = rejects.where(from_offsets(starts))
+    refused = rejects.groupBy("partition").agg(F.sum("n_rows").alias("n_rejected"))
+    found = read.groupBy("partition").agg(F.count(F.lit(1)).alias("n_messages"), (F.max("offset") + 1).alias("end"))
+    begin = F.coalesce(F.try_element_at(F.create_map(*[F.lit(v) for item in starts.items() for v in item]), "partition"), F.lit(0)) \
+        if starts else F.lit(0)
+    d = raw.select("partition").distinct().join(found, "partition", "left").join(refused, "partition", "left")
+    d = d.fillna(0, ["n_messages", "n_rejected"]).withColumn("start_offset", begin.cast("long"))
+    return d.select("partition", "start_offset", F.coalesce("end", "start_offset").alias("next_offset"), "n_messages",
+                    (F.col("n_messages") - F.col("n_rejected")).alias("n_appended"), "n_rejected")
 
 
 def sales_staging_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -60,10 +105,16 @@ def sales_staging_rejects(spark: SparkSession, base: str) -> DataFrame:
 # extract -----------------------------------------------------------------
 
 def sales_incremental_extract(spark: SparkSession, base: str, lo: dt.datetime = EXTRACT_LO,
-                              hi: dt.datetime = EXTRACT_HI) -> DataFrame:
-    """One poll of the extract: rows stored strictly between the cursor and the bound."""
-    rows = ex.poll_rows(_stored(spark, base), ex.ts_literal(lo), ex.ts_literal(hi))
-    return ex.publishable(rows)
+                              hi: dt.datetime | None = EXTRACT_HI, folder: str | None = None) -> DataFrame:
+    """One poll of the extract: publishes the rows stored strictly between the cursor and the bound.
+
+    The new cursor is saved after the publish. Another run on the same ``folder`` starts from it.
+    """
+    outlet = Outlet(spark, "sales_extract", folder)
+    lo = max(lo, outlet.cursor() or lo)
+    rows = ex.poll_rows(_stored(spark, base), ex.ts_literal(lo), None if hi is None else ex.ts_literal(hi))
+    outlet.deliver({"sales_topic": ex.publishable(rows)}, ex.next_cursor(rows, ex.ts_literal(lo)))
+    return outlet.read("sales_topic")
 
 
 def sales_extract_polls(spark: SparkSession, base: str) -> DataFrame:
@@ -77,11 +128,9 @@ def sales_extract_polls(spark: SparkSession, base: str) -> DataFrame:
 def sales_extract_resume(spark: SparkSession, base: str, connector: str = "sales-db-extract") -> DataFrame:
     """Everything stored after the extract's last committed cursor."""
     cursor = restart_cursor(read_table(spark, base, "connector_offsets"), connector)
-    stored = _stored(spark, base)
-    lo = F.coalesce(F.col("cursor_ts"), ex.ts_literal(FIRST_CURSOR))
-    # at most one cursor row: joining it is a broadcast of a single row
-    d = stored.join(F.broadcast(cursor), how="left").where(F.col("timestamp") > lo).drop("cursor_ts")
-    return ex.publishable(d)
+    saved = cursor.select(F.unix_micros("cursor_ts")).first()
+    lo = FIRST_CURSOR + dt.timedelta(microseconds=saved[0] if saved else 0)
+    return sales_incremental_extract(spark, base, lo, None)
 
 
 # lake ---------------------------------------------------------------------

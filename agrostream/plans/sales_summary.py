@@ -14,6 +14,7 @@ from ..operators import sales_topic as st
 from ..operators.windows import GRACE_MS, WINDOW_MS, assign_window, mark_late, running_totals, windowed_totals
 from ..functions.decimals import decimal_from_bytes
 from ..functions.timeutil import epoch_ms, utc_date
+from ..sources.delivery import Outlet, deliver_checked, next_offsets
 from ..sources.tables import read_table
 
 SUMMARY_COLUMNS = ["category", "window_start", "window_end", "total_quantity", "total_revenue"]
@@ -35,8 +36,19 @@ def summarize(messages: DataFrame, window_ms: int = WINDOW_MS, grace_ms: int = G
 
 
 def sales_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Per category and one-minute window of publish time: total quantity and revenue."""
-    return summarize(read_table(spark, base, "sales_messages"))
+    """Per category and one-minute window of publish time: total quantity and revenue.
+
+    The rows are written to the summary topic, keyed by category.
+    """
+    messages = read_table(spark, base, "sales_messages")
+    outlet = Outlet(spark, "sales_summary")
+    outlet.deliver({"summary_topic": keyed_summaries(summarize(messages))}, next_offsets(messages))
+    return outlet.read("summary_topic").select(*SUMMARY_COLUMNS)
+
+
+def keyed_summaries(summaries: DataFrame) -> DataFrame:
+    """Summary rows with their message key, the category."""
+    return summaries.select(F.encode("category", "UTF-8").alias("key"), *SUMMARY_COLUMNS)
 
 
 def sales_summary_changelog(spark: SparkSession, base: str) -> DataFrame:
@@ -109,15 +121,20 @@ FROM w WHERE window_start + 60000 <= stream_time - 60000
 # other jobs on the sales topic ---------------------------------------------
 
 def sales_messages_typed(spark: SparkSession, base: str) -> DataFrame:
-    """The sales topic with price bytes decoded to DECIMAL(10,2) (null when undecodable)."""
+    """The sales topic with price bytes decoded to DECIMAL(10,2).
+
+    Messages whose price cannot be decoded have a null price and go to the quarantine.
+    """
     m = read_table(spark, base, "sales_messages")
-    return m.withColumn("price", decimal_from_bytes(F.col("price"))).select(*m.columns)
+    return deliver_checked(spark, "sales_messages_typed", m, lambda d: d.withColumn("price", decimal_from_bytes(F.col("price"))),
+                           "price is null").select(*m.columns)
 
 
 def sales_messages_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Sales messages tagged valid or with the first check they fail."""
+    """Sales messages tagged valid or with the first check they fail; the latter go to the quarantine."""
     m = read_table(spark, base, "sales_messages")
-    return st.validate(m).select("partition", "offset", "valid", "reason")
+    return deliver_checked(spark, "sales_messages_validation", m, st.validate, "not valid").select(
+        "partition", "offset", "valid", "reason")
 
 
 def sales_replica_upsert(spark: SparkSession, base: str) -> DataFrame:

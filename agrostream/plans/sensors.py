@@ -12,7 +12,9 @@ from ..operators import telemetry as tm
 from ..operators.ordered import previous_value, running_max
 from ..config import fresh_dir
 from ..operators.lake import land_once
+from ..sources.delivery import Outlet, deliver_checked, from_offsets, next_offsets
 from ..sources.tables import read_table
+from .alert_store import alert_documents, alert_messages
 
 ALERT_COLUMNS = ["partition", "offset", "sensor_id", "alert_type", "timestamp", "details"]
 GAP_BUCKET_MS = 600_000
@@ -28,9 +30,19 @@ def alert_rejects(telemetry: DataFrame) -> DataFrame:
         "reason", F.when(F.col("sensor_id").isNull(), F.lit("null_sensor_id")).otherwise(F.lit("null_timestamp")))
 
 
-def sensor_alerting(spark: SparkSession, base: str) -> DataFrame:
-    """Every telemetry message turned into zero, one or two threshold alerts."""
-    return al.raise_alerts(readings(spark, base)).select(*ALERT_COLUMNS)
+def sensor_alerting(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Turns every telemetry message into zero, one or two threshold alerts and delivers them.
+
+    Alerts go to the alert topic and, as documents, to the alert collection; readings that
+    cannot be judged are set aside. Another run on the same ``folder`` handles new messages only.
+    """
+    outlet = Outlet(spark, "sensor_alerting", folder)
+    new = readings(spark, base).where(from_offsets(outlet.offsets()))
+    alerts = al.raise_alerts(new).select(*ALERT_COLUMNS).persist()
+    outlet.deliver({"alert_topic": alert_messages(alerts), "alert_docs": alert_documents(alerts), "rejects": alert_rejects(new)},
+                   next_offsets(new))
+    alerts.unpersist()
+    return outlet.read("alert_topic").select(*ALERT_COLUMNS)
 
 
 def _alerts_without_text(spark: SparkSession, base: str) -> DataFrame:
@@ -38,8 +50,12 @@ def _alerts_without_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def telemetry_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Each telemetry message tagged valid or with the first check it fails."""
-    return tm.validate(readings(spark, base)).select("partition", "offset", "valid", "reason")
+    """Each telemetry message tagged valid or with the first check it fails.
+
+    Valid readings are passed on; the others go to the quarantine.
+    """
+    return deliver_checked(spark, "telemetry_validation", readings(spark, base), tm.validate, "not valid").select(
+        "partition", "offset", "valid", "reason")
 
 
 def telemetry_dedup(spark: SparkSession, base: str) -> DataFrame:

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def restart_offsets(commits: DataFrame, connector: str) -> DataFrame:
+def restart_offsets(commits: DataFrame, connector: str | None = None) -> DataFrame:
     """Per partition: ``committed_offset`` of the latest non-null offset commit
-    (ties on ``committed_at`` go to the largest offset)."""
-    c = commits.where((F.col("connector") == connector) & F.col("committed_offset").isNotNull())
+    (ties on ``committed_at`` go to the largest offset). Without ``connector``, all
+    commits are those of one consumer."""
+    c = commits.where(F.col("committed_offset").isNotNull())
+    if connector is not None:
+        c = c.where(F.col("connector") == connector)
     latest = F.max_by(F.col("committed_offset"), F.struct("committed_at", "committed_offset"))
     return c.groupBy("partition").agg(latest.alias("committed_offset"))
 

@@ -17,12 +17,10 @@ from ..config import fresh_dir
 from ..functions.timeutil import epoch_ms
 from ..operators import alerts as al
 from ..operators import staging as sg
-from ..operators.documents import assign_object_ids
 from ..operators.ordered import offset_bucket, running_max
 from ..operators.telemetry import PAYLOAD, usable
 from ..plans import sales_summary as ss
-from ..plans.alert_store import ALERT_FIELDS, ALERT_SCHEMA_ID
-from ..functions import avro
+from ..plans.alert_store import alert_documents, alert_messages
 from ..sources.tables import read_table
 from . import state
 from .runner import run_batches, table_stream
@@ -38,11 +36,8 @@ def run_alerting(stream: DataFrame, out: str, available_now: bool = True):
     collection; a replayed batch rewrites its own output only."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = al.raise_alerts(batch).select(*ALERT_COLUMNS).persist()
-        topic = avro.encode_record(alerts, ALERT_FIELDS, ALERT_SCHEMA_ID, "value").select(
-            "partition", "offset", F.encode("sensor_id", "UTF-8").alias("key"), "value", *ALERT_COLUMNS[2:])
-        state.write_version(topic, os.path.join(out, "alert_topic"), batch_id)
-        docs = assign_object_ids(alerts).select("_id", "sensor_id", "alert_type", "timestamp", "details")
-        docs.write.mode("overwrite").json(state.version_path(os.path.join(out, "alert_docs"), batch_id))
+        state.write_version(alert_messages(alerts), os.path.join(out, "alert_topic"), batch_id)
+        alert_documents(alerts).write.mode("overwrite").json(state.version_path(os.path.join(out, "alert_docs"), batch_id))
         alerts.unpersist()
     return run_batches(stream, handle, os.path.join(out, "checkpoint"), available_now)
 
