@@ -11,8 +11,13 @@ from ..config import fresh_dir
 from ..functions import avro
 from ..functions.decimals import decimal_from_bytes
 from ..functions.timeutil import utc_date
+from ..operators import extract as ex
+from ..operators.sales_topic import with_amount, with_clock
+from ..operators.windows import assign_window, windowed_totals
+from ..sources.delivery import Outlet
 from ..sources.tables import read_table
-from .sales_summary import summarize
+from .sales_store import CONFORMED_RAW_SQL, FIRST_CURSOR, stage
+from .sales_summary import SUMMARY_COLUMNS, keyed_summaries, summarize
 
 SUMMARY_SCHEMA_ID = 43
 SUMMARY_FIELDS = [("category", "string"), ("total_quantity", "long"), ("total_revenue", "double"),
@@ -75,7 +80,39 @@ def sales_summary_messages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(messages.schema).parquet(topic)
 
 
-# DuckDB statement stating the result of the job of the same name.
+def raw_sales_to_summary(spark: SparkSession, base: str, poll_seconds: int = 2) -> DataFrame:
+    """The whole way of a sale: stored, published by the extract, and summarised per minute.
+
+    The stored table starts empty. The extract polls every ``poll_seconds`` and publishes what
+    was stored before that second; the time of the poll is the message time that the summary
+    counts by. Every step delivers its output before it saves its position.
+    """
+    load, extract, summary = (Outlet(spark, step) for step in ("flow_load", "flow_extract", "flow_summary"))
+    stage(load, read_table(spark, base, "raw_sales"), None)
+
+    stored = load.read("appended")
+    poll = (F.floor(F.unix_seconds("timestamp") / poll_seconds) + 1) * poll_seconds
+    published = ex.publishable(stored).withColumn("publish_ts", F.timestamp_seconds(poll))
+    extract.deliver({"sales_topic": published}, ex.next_cursor(stored, ex.ts_literal(FIRST_CURSOR)))
+
+    messages = extract.read("sales_topic")
+    windows = assign_window(with_amount(with_clock(messages), price_col="price"), "clock_ms")
+    summary.deliver({"summary_topic": keyed_summaries(windowed_totals(windows, ["category"]))},
+                    messages.agg(F.max("publish_ts").alias("cursor")))
+    return summary.read("summary_topic").select(*SUMMARY_COLUMNS)
+
+
+# DuckDB statements stating the result of the job of the same name.
+RAW_SALES_TO_SUMMARY_SQL = f"""
+WITH stored AS (
+  SELECT DISTINCT ON (transaction_id, ts) category, quantity, TRY_CAST(cents AS DECIMAL(10,2)) AS price,
+         (epoch_us(publish_ts) // 2000000 * 2 + 2) * 1000 // 60000 * 60000 AS window_start
+  FROM ({CONFORMED_RAW_SQL}) WHERE reason IS NULL ORDER BY transaction_id, ts, partition, "offset")
+SELECT category, window_start, window_start + 60000 AS window_end, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(CAST(quantity AS DECIMAL(10,0)) * price) AS DOUBLE) AS total_revenue
+FROM stored GROUP BY ALL
+"""
+
 SALES_FLOW_RECONCILIATION_SQL = """
 WITH raw AS (
   SELECT DISTINCT ON (partition, "offset") publish_ts, category, quantity, CAST(price AS DOUBLE) AS value FROM raw_sales),

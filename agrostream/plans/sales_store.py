@@ -223,7 +223,7 @@ def hourly_category_revenue_trend(spark: SparkSession, base: str) -> DataFrame:
 
 # DuckDB statements over tables registered under their own names; each states the
 # result of the job of the same name and serves as its test.
-_CONFORMED_RAW_SQL = """
+CONFORMED_RAW_SQL = """
   SELECT *,
     CASE WHEN transaction_id IS NULL OR product_id IS NULL OR category IS NULL OR quantity IS NULL
               OR price IS NULL THEN 'null_field'
@@ -243,7 +243,7 @@ _KEYED_RAW_SQL = f"""
   SELECT v.*, s.transaction_id IS NOT NULL AS stored,
          row_number() OVER (PARTITION BY v.transaction_id, v.ts, s.transaction_id IS NOT NULL
                             ORDER BY v.partition, v."offset") AS rn
-  FROM ({_CONFORMED_RAW_SQL}) v
+  FROM ({CONFORMED_RAW_SQL}) v
   LEFT JOIN (SELECT DISTINCT transaction_id, "timestamp" FROM sales_transactions) s
     ON v.transaction_id = s.transaction_id AND v.ts = s."timestamp"
   WHERE v.reason IS NULL
@@ -256,7 +256,7 @@ FROM ({_KEYED_RAW_SQL}) k WHERE NOT stored AND rn = 1
 
 SALES_STAGING_REJECTS_SQL = f"""
 SELECT partition, "offset", reason, CAST(n_rows AS BIGINT) AS n_rows FROM (
-  SELECT partition, "offset", reason, n_copies AS n_rows FROM ({_CONFORMED_RAW_SQL}) c WHERE reason IS NOT NULL
+  SELECT partition, "offset", reason, n_copies AS n_rows FROM ({CONFORMED_RAW_SQL}) c WHERE reason IS NOT NULL
   UNION ALL
   SELECT partition, "offset", 'duplicate_key',
          n_copies - CASE WHEN NOT stored AND rn = 1 THEN 1 ELSE 0 END FROM ({_KEYED_RAW_SQL}) k) x

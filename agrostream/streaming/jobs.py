@@ -21,9 +21,12 @@ from ..operators.ordered import offset_bucket, running_max
 from ..operators.telemetry import PAYLOAD, usable
 from ..plans import sales_summary as ss
 from ..plans.alert_store import alert_documents, alert_messages
+from ..operators.windows import GRACE_MS
+from ..sources.commits import restart_offsets
+from ..sources.delivery import from_offsets, offset_map
 from ..sources.tables import read_table
 from . import state
-from .runner import run_batches, table_stream
+from .runner import run_batches, table_stream, topic_stream
 from .windowed import WindowedSpec, final_rows, process_batch
 
 ALERT_COLUMNS = ["partition", "offset", "sensor_id", "alert_type", "timestamp", "details"]
@@ -74,6 +77,35 @@ def sales_summary_stream(spark: SparkSession, base: str) -> DataFrame:
     return final_rows(spark, out, ["category"]).select(*ss.SUMMARY_COLUMNS)
 
 
+def summary_window_eviction_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The summary stopped at its committed offsets and restarted, over several topic partitions.
+
+    Per category and window: the quantity when it stopped, whether the window was closed in
+    every partition by then, and the totals over both runs. Closed windows must not change.
+    The topic lands in two pieces that meet at the committed offsets, and both runs share one
+    checkpoint, so the second one restores totals and partition clocks.
+    """
+    out = fresh_dir(spark, "summary_window_eviction_stream")
+    topic = os.path.join(out, "topic")
+    feed = read_table(spark, base, "sales_feed")
+    later = from_offsets(offset_map(restart_offsets(read_table(spark, base, "summary_commits"))))
+    messages = feed.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SALES_MESSAGES])
+
+    def run(piece: DataFrame) -> DataFrame:
+        piece.write.mode("append").parquet(topic)
+        run_sales_summary(topic_stream(spark, topic, schemas.SALES_MESSAGES), out)
+        return final_rows(spark, out, ["category"])
+
+    at_stop = run(messages.where(~later)).select("category", "window_start", F.col("total_quantity").alias("quantity_at_stop"))
+    final = run(messages.where(later))
+
+    clocks = feed.groupBy("partition").agg(F.max(F.when(~later, epoch_ms("publish_ts"))).alias("clock"))
+    reached = clocks.agg(F.when(F.count("clock") == F.count(F.lit(1)), F.min("clock"))).first()[0]
+    closed = F.coalesce(F.col("window_end") + GRACE_MS <= F.lit(reached).cast("long"), F.lit(False))
+    return final.join(at_stop, ["category", "window_start"], "left").select(
+        "category", "window_start", "window_end", "quantity_at_stop", closed.alias("closed_at_stop"), "total_quantity", "total_revenue")
+
+
 # per-sensor minute averages -----------------------------------------------
 
 MAX_AGE_MS = 86_400_000

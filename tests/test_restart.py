@@ -66,6 +66,16 @@ def test_summary_stream_reads_a_second_partition_later(spark, data_dir):
     assert sorted_rows(got.collect()) == sorted_rows(sales_summary.summarize(msgs).collect())
 
 
+def test_closed_windows_stay_final_over_a_restart(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    got = jobs.summary_window_eviction_stream(spark, base).persist()
+    whole = sales_summary.summarize(read_table(spark, base, "sales_feed"))
+    assert sorted_rows(got.select(*sales_summary.SUMMARY_COLUMNS).collect()) == sorted_rows(whole.collect())
+    assert got.where("closed_at_stop").count() > 0
+    assert got.where("closed_at_stop and not quantity_at_stop <=> total_quantity").count() == 0
+    assert got.where("quantity_at_stop is null").count() > 0
+
+
 def test_staging_stream_restart(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     raw = read_table(spark, base, "raw_sales")

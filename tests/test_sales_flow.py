@@ -20,6 +20,14 @@ def test_reconciliation_matches_statement(spark, data_dir, folder):
     assert sorted_rows(got.collect()) == sorted_rows(expected)
 
 
+def test_whole_flow_matches_statement(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    expected, columns = duck_rows(base, sales_flow.RAW_SALES_TO_SUMMARY_SQL)
+    got = sales_flow.raw_sales_to_summary(spark, base)
+    assert got.columns == columns
+    assert sorted_rows(got.collect()) == sorted_rows(expected)
+
+
 def test_prices_of_every_kind_agree(spark):
     df = spark.createDataFrame([(2,)], "i int")
     kinds = {"int": F.lit(2), "float": F.lit(2.0).cast("float"), "decimal": F.lit(2).cast("decimal(10,2)"), "bytes": F.unhex(F.lit("00C8"))}
