@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import avro
-from ..sources.delivery import deliver_checked
+from ..sources.delivery import Outlet, next_offsets
 from ..sources.tables import read_table
 
 # Writer schemas of telemetry messages by schema id: field order as written.
@@ -29,7 +29,9 @@ def telemetry_decode(spark: SparkSession, base: str) -> DataFrame:
     """Framed telemetry decoded into typed readings; undecodable messages carry an error
     and are set aside in the quarantine."""
     frames = read_table(spark, base, "telemetry_frames").select("partition", "offset", "value")
-    decoded = deliver_checked(spark, "telemetry_decode", frames, decode_frames, "error is not null")
+    decoded = decode_frames(frames)
+    Outlet(spark, "telemetry_decode").deliver({"quarantine": decoded.where("error is not null")}, next_offsets(frames))
+    # Not read back from files, as Parquet writers replace the bits of unusual NaNs.
     return decoded.select("partition", "offset", "schema_id", *READING_FIELDS, "error")
 
 
