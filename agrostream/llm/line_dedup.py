@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrostream.llm.tables import ASCII_SPACE, hash128, row_key
+from agrostream.llm.tables import ASCII_SPACE, hash128, materialise, row_key
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -50,6 +50,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("keeper"))
         .where(F.col("docs") >= min_docs)
     )
+    # As a table of its own, so that the join can split the rows of a very frequent line.
+    shared = materialise(shared, "shared-lines")
     dropped = (
         lines.join(shared, ["key1", "key2"])
         .where(~F.col("doc").eqNullSafe(F.col("keeper")))
