@@ -147,7 +147,7 @@ def _sample(texts: DataFrame, text_col: str, label_col: str, max_rows: int) -> D
         texts.where(F.col(label_col).isin(0, 1))
         .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
         .orderBy(F.xxhash64("text"), "label").limit(max_rows)
-        .repartition(64, "text")  # what a limit returns is a single partition
+        .repartition(64)  # what a limit returns is a single partition
     )
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
