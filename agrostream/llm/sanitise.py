@@ -1,10 +1,10 @@
 """Personal data, and the words that give it away.
 
-Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A value
-that stands in several documents is a protected entity. A word discloses it if seeing the
-word tells nearly as much as the value itself: the pointwise mutual information of the
-two, estimated from the documents that hold them, comes close to the information content
-of the entity. Such words are marked as well.
+Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Each such
+value is a protected entity. A word discloses it if seeing the word tells nearly as much
+as the value itself: the pointwise mutual information of the two, estimated from the
+documents that hold them, comes close to the information content of the entity.
+Such words are marked as well.
 
 All steps are built-in column functions. Positions follow from the lengths of the text
 between the matches.
@@ -12,10 +12,12 @@ between the matches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrostream.llm.tables import materialise, row_key
+from agrostream.llm.tables import hash128, materialise
 
 #: Each pattern starts where the plain one would find its leftmost match: at the beginning of a
 #: run of its characters, or where the last match ended. That saves trying every character.
@@ -26,8 +28,13 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Words of letters only, between white space, perhaps with a closing sign.
-TERM = r"(?<![^\x20\x09-\x0D])\p{L}{3,}+(?=[.,;:!?]?(?:[\x20\x09-\x0D]|\z))"
+TERM_START, TERM_END = r"(?<![^\x20\x09-\x0D])", r"(?=[.,;:!?]?(?:[\x20\x09-\x0D]|\z))"
+TERM = rf"{TERM_START}\p{{L}}{{3,}}+{TERM_END}"
 KINDS = ("email", "ip", "card", "phone", "term")
+#: Two hashes that identify a text.
+KEY = ["_row1", "_row2"]
+#: So many made-up sightings of a word, in which it meets an entity only as often as chance has it.
+PRIOR = 0.5
 
 
 def _digits(value: Column) -> Column:
@@ -55,79 +62,98 @@ def _valid(kind: Column, value: Column) -> Column:
         .otherwise(True))
 
 
-def _matches(rows: DataFrame, patterns: dict[str, tuple[str, Column]]) -> DataFrame:
-    """``(key columns, kind, start, end, value)`` of all matches; ``rows`` has the row key and ``text``.
+def _patterns() -> dict[str, tuple[Column, Column]]:
+    """The pattern of each kind of personal data, and a cheap condition that texts with a match fulfil."""
+    digit = F.col("text").rlike("[0-9]")
+    return {"email": (F.lit(EMAIL), F.contains("text", F.lit("@"))), "ip": (F.lit(IP), digit), "card": (F.lit(CARD), digit),
+            "phone": (F.lit(PHONE), F.contains("text", F.lit("+")))}
 
-    Each pattern comes with a cheap condition that texts with a match fulfil. Repeated rows
-    give their matches once.
-    """
-    def found(pattern: str, possible: Column) -> Column:
-        values = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+
+def _personal() -> Column:
+    """Whether ``text`` holds personal data."""
+    def holds(kind: str, pattern: Column, possible: Column) -> Column:
+        return possible & F.exists(F.regexp_extract_all("text", pattern, F.lit(0)), lambda value: _valid(F.lit(kind), value))
+
+    return F.coalesce(reduce(Column.__or__, [holds(k, *p) for k, p in _patterns().items()]), F.lit(False))
+
+
+def _matches(texts: DataFrame, patterns: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """``(key, kind, start, end, value)`` of all matches; ``texts`` has each key once, and ``text``."""
+    def found(pattern: Column, possible: Column) -> Column:
+        values = F.regexp_extract_all("text", pattern, F.lit(0))
         gaps = F.transform(F.split("text", pattern, -1), F.length)
         return F.when(possible, F.arrays_zip(gaps.alias("gap"), values.alias("value")))
 
     each = F.array(*[F.struct(F.lit(k).alias("kind"), found(p, c).alias("found")) for k, (p, c) in patterns.items()])
     hits = (
-        rows.select("_row1", "_row2", F.explode(each).alias("k")).where(F.size("k.found") > 1)
-        .select("_row1", "_row2", "k.kind", F.posexplode("k.found").alias("n", "m"))
-        .select("_row1", "_row2", "kind", "n", "m.gap", "m.value")
-        .where("value is not null").dropDuplicates(["_row1", "_row2", "kind", "n"])
+        texts.select(*KEY, F.explode(each).alias("k")).where(F.size("k.found") > 1)
+        .select(*KEY, "k.kind", F.posexplode("k.found").alias("n", "m"))
+        .select(*KEY, "kind", "n", "m.gap", "m.value").where("value is not null")
     )
-    before = Window.partitionBy("_row1", "_row2", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*KEY, "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(before)
-    return hits.select("_row1", "_row2", "kind", end.alias("end"), "value").select(
-        "_row1", "_row2", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value")
+    return hits.select(*KEY, "kind", end.alias("end"), "value").select(
+        *KEY, "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value")
+
+
+def _forms() -> Column:
+    """The different words of ``text`` as they are written."""
+    return F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
 
 
-def disclosing_terms(entities: DataFrame, rows: DataFrame, threshold: float, min_docs: int) -> DataFrame:
-    """Matches of the words that disclose an entity of their document.
+def disclosing_terms(entities: DataFrame, texts: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
+    """Matches of the words that disclose an entity of their text.
 
-    ``entities`` has the row key and ``value`` of personal data. A word discloses a value if
-    the two meet in ``min_docs`` different texts and their mutual information reaches
+    ``entities`` has the key and ``value`` of personal data, ``texts`` the texts that hold it,
+    ``rows`` the whole corpus. A word discloses a value if their mutual information reaches
     ``threshold`` times the information content of the value.
     """
-    in_texts = F.count_distinct("_row2")
-    protected = entities.select("_row1", "_row2", "value").distinct()
-    sizes = protected.groupBy("value").agg(in_texts.alias("with_value")).where(F.col("with_value") >= min_docs)
-    protected = materialise(protected.join(sizes, "value"), "entities")
-
-    holders = rows.join(protected.select("_row1", "_row2").distinct(), ["_row1", "_row2"], "left_semi")
-    terms = materialise(_matches(holders, {"term": (TERM, F.lit(True))}), "terms")
-    together = (
-        protected.join(terms.select("_row1", "_row2", F.lower("value").alias("term")).distinct(), ["_row1", "_row2"])
-        .groupBy("value", "with_value", "term").agg(in_texts.alias("both")).where(F.col("both") >= min_docs)
+    words = F.array_distinct(F.transform(_forms(), F.lower))
+    # Entities of the same texts are disclosed by the same words, so they count as one.
+    held = entities.select(*KEY, "value").distinct()
+    same = ["_set1", "_set2", "with_value"]
+    sets = held.groupBy("value").agg(F.bit_xor("_row1").alias("_set1"), F.bit_xor("_row2").alias("_set2"), F.count("*").alias("with_value"))
+    held = held.join(sets, "value").select(*KEY, *same).distinct()
+
+    corpus = rows.where("text is not null")
+    total = float(max(corpus.count(), 2))
+    everywhere = (
+        corpus.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     )
 
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    everywhere = rows.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(float(max(rows.count(), 2)))
-    information = F.log(total / F.col("with_value"))
-    mutual = F.log(total * F.col("both") / (F.col("with_value") * F.col("with_term")))
-    telling = together.join(everywhere, "term").where(mutual >= threshold * information).select("value", "term")
-    marked = protected.join(telling, "value").select("_row1", "_row2", "term").distinct()
-    return terms.withColumn("term", F.lower("value")).join(marked, ["_row1", "_row2", "term"]).drop("term")
+    def discloses(both: Column) -> Column:
+        share = F.col("with_value") / total
+        mutual = F.log((both + PRIOR * share) / (F.col("with_term") + PRIOR) / share)
+        return (mutual > 0) & (mutual >= -threshold * F.log(share))
 
+    # Most words are too common to disclose a value, even if they stood in all of its texts.
+    pairs = materialise(
+        texts.select(*KEY, F.explode(words).alias("term")).join(held, KEY).join(everywhere, "term")
+        .where(discloses(F.least("with_value", "with_term"))), "pairs")
+    telling = pairs.groupBy(*same, "term", "with_term").agg(F.count("*").alias("both")).where(discloses(F.col("both")))
+    marked = pairs.join(telling.select(*same, "term"), [*same, "term"]).groupBy(*KEY).agg(F.collect_set("term").alias("terms"))
+    forms = F.filter(_forms(), lambda form: F.array_contains("terms", F.lower(form)))
+    pattern = F.concat(F.lit(f"{TERM_START}(?:"), F.array_join(forms, "|"), F.lit(f"){TERM_END}"))
+    return _matches(texts.join(marked, KEY).withColumn("pattern", pattern), {"term": (F.col("pattern"), F.lit(True))})
 
-def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  threshold: float = 0.9, min_docs: int = 3) -> DataFrame:
+
+def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9) -> DataFrame:
     """``(id_col, spans)`` for every row: personal data and the words that disclose it.
 
     ``spans`` is an array of ``(start, rank, kind, end, value)`` in order of start, then of
-    :data:`KINDS`; positions are code points, the end exclusive. Matches of one kind never
-    overlap; those of different kinds may. Null and empty texts have an empty array.
-    Repeated rows each get their spans.
+    :data:`KINDS`; positions are code points, the end exclusive. Matches of
+    one kind never overlap; those of different kinds may. Null and empty texts have an empty
+    array. Repeated rows each get their spans.
     """
-    keyed = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    by_text = F.xxhash64("text").alias("_row2")
-    rows = keyed.select("_id", row_key("_id", "text")[0], by_text, "text")
-    digit = F.col("text").rlike("[0-9]")
-    base = _matches(rows, {"email": (EMAIL, F.contains("text", F.lit("@"))), "ip": (IP, digit), "card": (CARD, digit),
-                           "phone": (PHONE, F.contains("text", F.lit("+")))})
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).alias("_id"), *hash128(text, *KEY), text.alias("text"))
+    texts = materialise(rows.where(_personal()).select(*KEY, "text").distinct(), "texts")
+    base = _matches(texts, _patterns())
     base = materialise(base.where(_valid(F.col("kind"), F.col("value"))), "spans")
-    found = base.union(disclosing_terms(base, rows, threshold, min_docs).select(*base.columns))
+    found = base.union(disclosing_terms(base, texts, rows, threshold).select(*base.columns))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    spans = found.groupBy("_row1", "_row2").agg(
-        F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end", "value"))).alias("spans"))
+    spans = found.withColumn("rank", rank).groupBy(*KEY).agg(
+        F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end", "value"))).alias("spans"))
     none = F.expr("CAST(array() AS array<struct<start: bigint, rank: bigint, kind: string, end: bigint, value: string>>)")
-    return rows.drop("text").join(spans, ["_row1", "_row2"], "left").select(
-        F.col("_id").alias(id_col), F.coalesce("spans", none).alias("spans"))
+    private = rows.where(_personal()).select("_id", *KEY).join(spans, KEY).select("_id", "spans")
+    return rows.where(~_personal()).select("_id", none.alias("spans")).union(private).toDF(id_col, "spans")

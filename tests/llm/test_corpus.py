@@ -193,6 +193,15 @@ def test_private_spans_and_disclosing_words(spark):
     assert got[4] == got[36] == got[37] == got[38] == [] and len(got[39]) == 1
 
 
+def test_a_value_of_a_single_text_is_disclosed(spark):
+    # The address and the odd words are made up for this test.
+    texts = ["soil report by bob@farm.example.com about Quokkas, with air"] + [f"soil report {i} with air about" for i in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in sanitise.private_spans(table).collect()}
+    assert got.pop(0) == [("email", "bob@farm.example.com"), ("term", "Quokkas")]
+    assert not any(got.values())
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Nonsense words stand for insults.
     rng = random.Random(8)
