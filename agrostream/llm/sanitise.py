@@ -3,7 +3,7 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Each such
 value is a protected entity. A word discloses it if seeing the word tells nearly as much
 as the value itself: the pointwise mutual information of the two, estimated from the
-documents that hold them, comes close to the information content of the entity.
+different texts that hold them, comes close to the information content of the entity.
 Such words are marked as well.
 
 All steps are built-in column functions. Positions follow from the lengths of the text
@@ -106,7 +106,7 @@ def disclosing_terms(entities: DataFrame, texts: DataFrame, rows: DataFrame, thr
 
     ``entities`` has the key and ``value`` of personal data, ``texts`` the texts that hold it,
     ``rows`` the whole corpus. A word discloses a value if their mutual information reaches
-    ``threshold`` times the information content of the value.
+    ``threshold`` times the information content of the value. All counts are of different texts.
     """
     words = F.array_distinct(F.transform(_forms(), F.lower))
     # Entities of the same texts are disclosed by the same words, so they count as one.
@@ -116,9 +116,10 @@ def disclosing_terms(entities: DataFrame, texts: DataFrame, rows: DataFrame, thr
     held = held.join(sets, "value").select(*KEY, *same).distinct()
 
     corpus = rows.where("text is not null")
-    total = float(max(corpus.count(), 2))
+    total = float(max(corpus.select(*KEY).distinct().count(), 2))
     everywhere = (
-        corpus.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+        corpus.select(*KEY, F.array_join(words, " ").alias("words")).distinct()
+        .select(F.explode(F.split("words", " ")).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     )
 
     def discloses(both: Column) -> Column:

@@ -202,6 +202,14 @@ def test_a_value_of_a_single_text_is_disclosed(spark):
     assert not any(got.values())
 
 
+def test_copies_do_not_hide_disclosing_words(spark):
+    # The address and the odd word are made up for this test.
+    texts = [f"eve@farm.example.com likes axolotl {i}" for i in range(3)] + [f"soil {i} likes air" for i in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts + texts[:1] * 200)), "doc_id long, text string")
+    got = {r.doc_id: [s.value for s in r.spans] for r in sanitise.private_spans(table).collect()}
+    assert all(got[i] == ["eve@farm.example.com", "axolotl"] for i in (0, 1, 2, *range(303, 503)))
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Nonsense words stand for insults.
     rng = random.Random(8)
