@@ -105,11 +105,12 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def private_data(spark: SparkSession, base: str) -> DataFrame:
-    """Personal data in each document: counts by kind, a digest of it, and all marked places."""
-    found = sanitise.private_spans(read_table(spark, base, "documents"))
+    """Personal data in each document: counts by kind, a digest of it, all marked places, and a digest of the text without them."""
+    found = sanitise.sanitise_texts(read_table(spark, base, "documents"))
     place = lambda s: F.concat_ws(":", s.kind, s.start, s.end)
     of = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     data = F.filter("spans", lambda s: s.kind != "term")
     return found.select("doc_id", *map(of, ("email", "ip", "card", "phone")),
                         F.sha2(F.array_join(F.transform(data, place), ","), 256).alias("base_sha256"),
-                        F.array_join(F.transform("spans", place), ",").alias("spans"))
+                        F.array_join(F.transform("spans", place), ",").alias("spans"),
+                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("clean_sha256"))

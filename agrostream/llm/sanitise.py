@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. E
 value is a protected entity. A word discloses it if seeing the word tells nearly as much
 as the value itself: the pointwise mutual information of the two, estimated from the
 different texts that hold them, comes close to the information content of the entity.
-Such words are marked as well.
+Personal data is generalised to its kind, and disclosing words are removed.
 
 All steps are built-in column functions. Positions follow from the lengths of the text
 between the matches.
@@ -35,6 +35,8 @@ KINDS = ("email", "ip", "card", "phone", "term")
 KEY = ["_row1", "_row2"]
 #: So many made-up sightings of a word, in which it meets an entity only as often as chance has it.
 PRIOR = 0.5
+#: Texts are rewritten in blocks of so many characters, since finding a place takes a walk from the start.
+BLOCK = 4096
 
 
 def _digits(value: Column) -> Column:
@@ -138,11 +140,36 @@ def disclosing_terms(entities: DataFrame, texts: DataFrame, rows: DataFrame, thr
     return _matches(texts.join(marked, KEY).withColumn("pattern", pattern), {"term": (F.col("pattern"), F.lit(True))})
 
 
-def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9) -> DataFrame:
-    """``(id_col, spans)`` for every row: personal data and the words that disclose it.
+def _rewritten(text: Column, spans: Column) -> Column:
+    """``text`` with its personal data generalised to ``[kind]`` and its disclosing words removed.
+
+    Each span also has ``before``, where the spans before it end. Spans that overlap count as one.
+    """
+    def rewrite(block: Column, i: Column) -> Column:
+        first = i * BLOCK
+        last = first + F.length(block)
+        here = F.filter(spans, lambda s: (s.end > first) & (s.start < last))
+
+        def kept(start: Column, end: Column) -> Column:
+            return F.substr(block, (start - first + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+
+        def piece(s: Column) -> Column:
+            start = F.greatest(s.before, first)
+            label = F.when((s.start >= start) & (s.kind != "term"), F.concat(F.lit("["), s.kind, F.lit("]"))).otherwise("")
+            return F.concat(kept(start, s.start), label)
+
+        done = F.greatest(F.array_max(F.transform(here, lambda s: s.end)), first)
+        return F.concat(F.array_join(F.transform(here, piece), ""), kept(done, last))
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.array_join(F.transform(blocks, rewrite), "")
+
+
+def sanitise_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9) -> DataFrame:
+    """``(id_col, text_col, spans)`` for every row: the text without personal data, and what was found in it.
 
     ``spans`` is an array of ``(start, rank, kind, end, value)`` in order of start, then of
-    :data:`KINDS`; positions are code points, the end exclusive. Matches of
+    :data:`KINDS`; positions are code points of the given text, the end exclusive. Matches of
     one kind never overlap; those of different kinds may. Null and empty texts have an empty
     array. Repeated rows each get their spans.
     """
@@ -153,8 +180,19 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base = materialise(base.where(_valid(F.col("kind"), F.col("value"))), "spans")
     found = base.union(disclosing_terms(base, texts, rows, threshold).select(*base.columns))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    spans = found.withColumn("rank", rank).groupBy(*KEY).agg(
-        F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end", "value"))).alias("spans"))
+    earlier = Window.partitionBy(*KEY).orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        found.withColumn("rank", rank).withColumn("before", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end", "value", "before"))).alias("spans"))
+    )
+    done = texts.join(spans, KEY).select(
+        *KEY, _rewritten(F.col("text"), F.col("spans")).alias("text"),
+        F.transform("spans", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "kind", "end", "value")])).alias("spans"))
     none = F.expr("CAST(array() AS array<struct<start: bigint, rank: bigint, kind: string, end: bigint, value: string>>)")
-    private = rows.where(_personal()).select("_id", *KEY).join(spans, KEY).select("_id", "spans")
-    return rows.where(~_personal()).select("_id", none.alias("spans")).union(private).toDF(id_col, "spans")
+    private = rows.where(_personal()).select("_id", *KEY).join(done, KEY).select("_id", "text", "spans")
+    return rows.where(~_personal()).select("_id", "text", none.alias("spans")).union(private).toDF(id_col, text_col, "spans")
+
+
+def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9) -> DataFrame:
+    """``(id_col, spans)`` for every row, as :func:`sanitise_texts` finds them."""
+    return sanitise_texts(docs, id_col, text_col, threshold).select(id_col, "spans")

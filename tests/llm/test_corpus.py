@@ -210,6 +210,18 @@ def test_copies_do_not_hide_disclosing_words(spark):
     assert all(got[i] == ["eve@farm.example.com", "axolotl"] for i in (0, 1, 2, *range(303, 503)))
 
 
+def test_texts_lose_personal_data_and_disclosing_words(spark):
+    # All addresses and numbers are made up for this test.
+    long = "\U0001f33e soil " * 1000
+    texts = ["ask bob@10.0.0.1 or +3782 822463 10005 about Quokkas, now", f"{long}amy@farm.example.com {long}10.0.0.7", None, ""]
+    texts += [f"soil {i} ask about now" for i in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in sanitise.sanitise_texts(table).collect()}
+    assert got.pop(0) == "ask [email] or [phone] about , now"
+    assert got.pop(1) == f"{long}[email] {long}[ip]"
+    assert got == dict(list(enumerate(texts))[2:])
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Nonsense words stand for insults.
     rng = random.Random(8)
