@@ -29,9 +29,13 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: ARIA roles of what is not the article.
 ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alertdialog alert".split())
-#: Parts of class names and ids that mark what is not the article.
+#: Elements that can stand in the head of a page; any other one begins the body.
+HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
+#: Elements that an article begins with.
+STARTS = frozenset("article main h1".split())
+#: Parts of class names and ids that mark what is not the article. A name such as has-sidebar is one of its surroundings.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|"
     r"footer|foot|masthead|site-?header|page-?header|topbar|toolbar|cookies?\w*|consent|gdpr|notice|popup|modal|overlay|newsletter|subscri\w*|"
     r"social|share|sharing|related|recommend\w*|comments?|comment-?\w*|respond|replies|disqus|widget|pagination|pager|login|signup|search)(?=$|[\s_-])", re.I)
 HEADER = "header"
@@ -39,38 +43,73 @@ HEADER = "header"
 
 @dataclass
 class Lines(HTMLParser):
-    """Turns a page into lines ``(text, weighs, in article)``, one for each block."""
+    """Turns a page into lines ``(text, weighs, in article, named element)``, one for each block.
 
-    lines: list[tuple[str, bool, bool]] = field(default_factory=list)
+    Elements with a name of :data:`MARKS` are numbered from 1; 0 stands for the page.
+    """
+
+    lines: list[tuple[str, bool, bool, int]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # element, whether it is silent, whether it is aside
-        self.silent = self.aside = self.article = 0
+        self.open: list[tuple[str, bool, bool, bool]] = []  # element, whether it is silent, aside, named
+        self.silent = self.aside = self.article = self.named = 0
+        self.outer = [0]  # the named element around each named element
+        self.starts = [False]  # whether an article could begin in it
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.lines.append((text, not self.aside, self.article > 0))
+            self.lines.append((text, not self.aside, self.article > 0, self.named))
+
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
+    def article_lines(self) -> list[tuple[str, bool, bool]]:
+        """The lines ``(text, weighs, in article)``, once all names are known.
+
+        A named element weighs nothing, unless an article begins in it and it has more text
+        than all that is outside of named elements: then it stands around the article.
+        """
+        sizes = [0] * len(self.outer)
+        for text, weighs, _, named in self.lines:
+            sizes[named] += len(text) * weighs
+        outside, counts = sizes[0], [True] * len(sizes)
+        for i in range(len(sizes) - 1, 0, -1):  # inner elements come first
+            counts[i] = self.starts[i] and sizes[i] > outside
+            self.starts[self.outer[i]] |= self.starts[i]
+            sizes[self.outer[i]] += sizes[i] * counts[i]
+        for i in range(1, len(sizes)):
+            counts[i] &= counts[self.outer[i]]
+        return [(text, weighs and counts[named], article) for text, weighs, article, named in self.lines]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.in_head() and tag not in HEAD:
+            self.handle_endtag("head")  # its end tag may be left out
         if tag not in INLINE:
             self.flush()
         if tag in VOID:
             return
         if tag not in INLINE and next((name for name, *_ in reversed(self.open) if name not in INLINE), "") == "p":
             self.handle_endtag("p")  # a paragraph ends where the next block begins
-        aside = tag in ASIDE or tag == HEADER and not self.article
+        aside, named = tag in ASIDE or tag == HEADER and not self.article, False
         if attrs and not aside and tag not in ("html", "body", "article", "main"):
             given = dict(attrs)
             names = f"{given.get('class') or ''} {given.get('id') or ''}"
-            aside = (given.get("role") or "").lower() in ROLES or "hidden" in given or MARKS.search(names) is not None
-        if aside and tag in INLINE:
+            aside = (given.get("role") or "").lower() in ROLES or "hidden" in given
+            named = not aside and MARKS.search(names) is not None
+        if (aside or named) and tag in INLINE:
             self.flush()
+        if named:
+            self.outer.append(self.named)
+            self.starts.append(False)
+            self.named = len(self.outer) - 1
+        if tag in STARTS and not self.aside:
+            self.starts[self.named] = True
         silent = tag in SILENT
-        self.open.append((tag, silent, aside))
+        self.open.append((tag, silent, aside, named))
         self.silent += silent
         self.aside += aside
         self.article += tag in ("article", "main")
@@ -81,9 +120,11 @@ class Lines(HTMLParser):
         # An end tag closes what is still open inside its element; a stray one closes nothing.
         if any(name == tag for name, *_ in reversed(self.open)):
             while True:
-                name, silent, aside = self.open.pop()
-                if aside and name in INLINE:
+                name, silent, aside, named = self.open.pop()
+                if (aside or named) and name in INLINE:
                     self.flush()
+                if named:
+                    self.named = self.outer[self.named]
                 self.silent -= silent
                 self.aside -= aside
                 self.article -= name in ("article", "main")
@@ -91,6 +132,8 @@ class Lines(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.handle_endtag("head")
         if not self.silent:
             self.parts.append(data)
 
@@ -104,7 +147,7 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
     except (AssertionError, ValueError):
         return [(t, True, False) for b in re.sub(r"<[^>]*>", "\n", html).split("\n") if (t := " ".join(unescape(b).split()))]
     parser.flush()
-    return parser.lines
+    return parser.article_lines()
 
 
 def main_text(html: str, window: int = 3, surge: int = 60) -> str:

@@ -142,6 +142,29 @@ def test_main_text():
     assert main_text.main_text("") == main_text.main_text("<script>x</script>") == ""
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "content-with-sidebar", "right-sidebar", "layout sidebar-left"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_names_around_the_article_do_not_rule_it_out(name, element):
+    article = "Soil " + "and air " * 30 + "are fine."
+    page = (f"<body><p>Some farm</p><div class='{name}'><div class='page-header wide'><{element}><h1>News</h1><p>{article}</p></{element}></div>"
+            "<div class='sidebar'><p>Other news</p></div><div id='comments'><div class='comment'><article>Nice!</article></div></div></div>")
+    text = main_text.main_text(page)
+    assert f"News {article}" in text and "Other" not in text and "Nice" not in text
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    comments = "".join(f"<li class='comment'><article><p>{'so nice ' * 9}</p></article></li>" for _ in range(9))
+    page = f"<body><article><h1>Soil</h1><p>{'air ' * 30}</p></article><div id='comments'><h2>Nine</h2><ol>{comments}</ol></div>"
+    assert main_text.main_text(page) == f"Soil {'air ' * 30}".strip()
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<body class='has-sidebar'>"])
+def test_the_end_tag_of_the_head_may_be_left_out(start):
+    page = f"<html><head><meta charset='utf-8'><title>t</title><style>p{{}}</style>\n{start}<p>{'soil ' * 30}</p></html>"
+    assert main_text.main_text(page) == ("soil " * 30).strip()
+    assert main_text.main_text(f"<head><title>t</title>{start}Soil and air") == "Soil and air"
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     rng = random.Random(6)
     pages = [(i, f"http://farm.example/{i}", rng.choice(["<p>same</p>", "x" * i, rng.randbytes(3000).hex()])) for i in range(60)]
