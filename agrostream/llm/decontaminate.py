@@ -2,7 +2,8 @@
 
 An item that occurs with at most ``k`` edits leaves one of ``k + 1`` pieces of it intact.
 So each item is split into that many pieces, one automaton finds all exact piece hits in
-a document, and Myers' bit-parallel distance checks the surroundings of each hit.
+a document, and Myers' bit-parallel distance checks the surroundings of each hit. Short
+items must occur exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -65,14 +66,20 @@ def best_match(masks: dict[str, int], length: int, text: str) -> tuple[int, int]
     return best, end
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither begins nor ends inside a word."""
+    return not (text[max(start - 1, 0):start + 1].isalnum() and start > 0 or text[end - 1:end + 1].isalnum() and end < len(text))
+
+
 class Finder:
-    """Finds the items of one block in texts."""
+    """Finds the items of one block in texts; those under ``min_chars`` only as whole words without edits."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
         self.items = []
         hits: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            errors = edit_budget(len(text), error_rate)
+            errors = edit_budget(len(text), error_rate) if len(text) >= min_chars else 0
             for at, piece in pieces(text, errors):
                 hits.setdefault(piece, []).append((len(self.items), at + len(piece)))
             self.items.append((item_id, text, errors, letter_masks(text)))
@@ -91,6 +98,11 @@ class Finder:
         found = []
         for item, places in starts.items():
             item_id, wanted, errors, masks = self.items[item]
+            if len(wanted) < self.min_chars:
+                ends = [start + len(wanted) for start in places if whole_words(text, start, start + len(wanted))]
+                if ends:
+                    found.append((item_id, 0, min(ends)))
+                continue
             best, covered = None, -1
             for start in sorted(places):
                 low, high = max(0, start - errors), start + len(wanted) + errors
@@ -116,7 +128,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     The items are searched in blocks of about ``block_chars`` characters, one pass over
     ``docs`` for each, so that no task ever holds more. Items shorter than ``min_chars``
-    normalised characters, nulls too, are too common to tell anything and match nothing.
+    normalised characters match only without edits and as whole words, since a few edits turn
+    them into other phrases. Null and empty items match nothing.
     Repeated items and rows each give their own results; null and empty texts hold no item.
     """
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -140,12 +153,12 @@ def drop_holders(docs: DataFrame, items: DataFrame, text_col: str = "text", item
 class _Block:
     """The items of one block, sent to each worker once; its finder is built there on first use."""
 
-    def __init__(self, spark: SparkSession, texts: list[tuple[int, str]], error_rate: float):
-        self.texts, self.error_rate = spark.sparkContext.broadcast(texts), error_rate
+    def __init__(self, spark: SparkSession, texts: list[tuple[int, str]], error_rate: float, min_chars: int):
+        self.texts, self.error_rate, self.min_chars = spark.sparkContext.broadcast(texts), error_rate, min_chars
 
     def __call__(self) -> Finder:
         if "finder" not in self.__dict__:
-            self.finder = Finder(self.texts.value, self.error_rate)
+            self.finder = Finder(self.texts.value, self.error_rate, self.min_chars)
         return self.finder
 
 
@@ -155,8 +168,8 @@ def _blocks(items: DataFrame, id_col: str, text_col: str, error_rate: float, min
     blocks = (wanted.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     for block in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        texts = [(r["item"], t) for r in rows if len(t := normalise(r["text"])) >= min_chars]
-        yield _Block(items.sparkSession, texts, error_rate)
+        texts = [(r["item"], t) for r in rows if (t := normalise(r["text"]))]
+        yield _Block(items.sparkSession, texts, error_rate, min_chars)
 
 
 def _search_block(narrow: DataFrame, finder: _Block, id_kind: str, item_kind: str) -> DataFrame:

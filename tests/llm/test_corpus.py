@@ -120,6 +120,15 @@ def test_items_found_with_edits(spark):
     assert decontaminate.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Q: How  old is\nsoil? A", "how old is soil?", "show old is soil?", "how old is soil", "how bold is soil?", "show old is soil? how old is soil?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "How old is soil?"), (2, "old is"), (3, " ")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.distance, r.end) for r in decontaminate.find_items(docs, items).collect()}
+    assert got == {(0, 1, 0, 19), (1, 1, 0, 16), (5, 1, 0, 34), (0, 2, 0, 13), (1, 2, 0, 10), (2, 2, 0, 11), (3, 2, 0, 10), (5, 2, 0, 11)}
+    assert {r.doc_id for r in decontaminate.drop_holders(docs, items.where("item_id = 1")).collect()} == {2, 3, 4}
+
+
 def test_bit_parallel_distance():
     rng = random.Random(4)
     for _ in range(300):
