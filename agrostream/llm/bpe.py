@@ -62,6 +62,7 @@ class WordEncoder:
             for i, t in enumerate(self.tokens)]
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[bytes, bytes] = {}
+        self.run_ends: dict[str, bool] = {"": False}
 
     @staticmethod
     def _load(spec: dict) -> Tokenizer:
@@ -87,6 +88,15 @@ class WordEncoder:
             found.append(b"".join(map(self.words.__getitem__, words)))
         return found
 
+    def ends_run(self, sign: str) -> bool:
+        """Whether closing signs after ``sign`` are apart from it: a letter or digit, also once it is normalised.
+
+        Some letters become a letter and a mark, which forms one run with the signs after it.
+        """
+        if sign not in self.run_ends:
+            self.run_ends[sign] = is_letter_or_digit(self.whole, sign)
+        return self.run_ends[sign]
+
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words. Case and closing signs are split off, so that fewer stems are left."""
         parts = {}
@@ -96,7 +106,7 @@ class WordEncoder:
             else:
                 lower = word.lower()
                 stem = lower.rstrip(CLOSING)
-                if not stem.decode("utf-8", "replace")[-1:].isalnum():
+                if not self.ends_run(stem.decode("utf-8", "replace")[-1:]):
                     stem = lower  # other signs before the closing ones form one run with them
                 parts[word] = stem, lower[len(stem):]
         new = {x for pair in parts.values() for x in pair if x not in self.stems}
@@ -143,6 +153,12 @@ class WordEncoder:
         return left or right
 
 
+def is_letter_or_digit(tokenizer: Tokenizer, sign: str) -> bool:
+    """Whether the tokenizer's normal form of ``sign`` is a letter or digit to its split pattern."""
+    normal = tokenizer.normalizer.normalize_str(sign)
+    return normal.isalnum() and len(tokenizer.pre_tokenizer.pre_tokenize_str(normal + ",")) == 2
+
+
 @lru_cache(maxsize=2)
 def token_names(path: str) -> list[str]:
     """The tokens of a vocabulary file by id."""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from agrostream.config import fresh_dir
 from agrostream.llm import (
-    bpe, decontaminate, line_dedup, main_text, repeated_passages, sanitise, simhash, top_products, toxicity, warc)
+    bpe, decontaminate, line_dedup, main_text, phrases, repeated_passages, sanitise, simhash, token_counts, top_products, toxicity, warc,
+    whitening)
 from agrostream.llm.tables import materialise
 from agrostream.sources.tables import read_table
 
@@ -97,10 +98,14 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 
 
+def whole_numbers(vector: str) -> Column:
+    """The components of a vector in steps of 1/256; null for those that are not finite."""
+    return F.transform(vector, lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * 256)))
+
+
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The five embeddings with the largest inner product for every fiftieth embedding."""
-    scaled = F.transform("embedding", lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * 256).cast("double")))
-    vectors = read_table(spark, base, "embeddings").select("vec_id", scaled.alias("vector"))
+    vectors = read_table(spark, base, "embeddings").select("vec_id", whole_numbers("embedding").cast("array<double>").alias("vector"))
     return top_products.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
@@ -114,3 +119,19 @@ def private_data(spark: SparkSession, base: str) -> DataFrame:
                         F.sha2(F.array_join(F.transform(data, place), ","), 256).alias("base_sha256"),
                         F.array_join(F.transform("spans", place), ",").alias("spans"),
                         F.sha2(F.coalesce("text", F.lit("")), 256).alias("clean_sha256"))
+
+
+def token_counts_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Size and number of tokens of each document, and whether it is too long for a context of 2048 tokens."""
+    return token_counts.count_tokens(read_table(spark, base, "documents"), vocabulary(), limit=2048)
+
+
+def typical_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return phrases.collocations(read_table(spark, base, "documents"), longest=5, least=100, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The four strongest whitened components of each embedding."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", whole_numbers("embedding").alias("vector"))
+    return whitening.whiten(vectors, components=4)
