@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.decimals import decimal_from_bytes, unscaled_from_bytes
 from ..functions.timeutil import epoch_ms
@@ -12,8 +13,18 @@ from ..schemas import CATEGORIES
 
 
 def with_price(df: DataFrame, src: str = "price", out: str = "price_dec") -> DataFrame:
-    """Add ``out``: the DECIMAL(10,2) read from the price bytes (null when undecodable)."""
-    return df.withColumn(out, decimal_from_bytes(F.col(src), 10, 2))
+    """Add ``out``: the unit price as a DECIMAL(10,2), from its bytes or from a column of numbers.
+
+    It is null when the bytes can't be decoded, and for numbers that are not finite or too
+    large. Other column types are refused.
+    """
+    kind = df.schema[src].dataType
+    if isinstance(kind, T.BinaryType):
+        return df.withColumn(out, decimal_from_bytes(F.col(src), 10, 2))
+    if not isinstance(kind, T.NumericType):
+        raise TypeError(f"{src} must be a number or bytes, not {kind.simpleString()}")
+    finite = F.when(F.abs(F.col(src)) < F.lit(10 ** 8), F.col(src))
+    return df.withColumn(out, finite.try_cast("decimal(10,2)"))
 
 
 def with_amount(df: DataFrame, price_col: str = "price_dec", quantity_col: str = "quantity",

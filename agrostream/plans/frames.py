@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import avro
+from ..functions import avro, records
+from ..operators.alerts import raise_alerts
 from ..sources.delivery import Outlet, next_offsets
 from ..sources.tables import read_table
+from .alert_store import alert_messages
 
 # Writer schemas of telemetry messages by schema id: field order as written.
 READING_WRITER_SCHEMAS = {
@@ -19,6 +21,9 @@ READING_WRITER_SCHEMAS = {
 }
 READING_FIELDS = ["sensor_id", "timestamp", "temperature", "humidity", "soil_fertility"]
 
+# What readers of the sales topic want, whatever its writers add, leave out or reorder.
+SALE_COLUMNS = "transaction_id string, product_id string, category string, quantity int, price double, timestamp timestamp"
+
 
 def decode_frames(frames: DataFrame, value_col: str = "value", schemas=READING_WRITER_SCHEMAS) -> DataFrame:
     """Framed readings with their fields and, where a message cannot be decoded, an ``error``."""
@@ -35,6 +40,27 @@ def telemetry_decode(spark: SparkSession, base: str) -> DataFrame:
     return decoded.select("partition", "offset", "schema_id", *READING_FIELDS, "error")
 
 
+def telemetry_to_alert_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The alerting job on the topics as written: framed telemetry in, keyed and framed alerts out.
+
+    Messages that cannot be decoded raise no alert. The alerts are written to the alert topic.
+    """
+    frames = read_table(spark, base, "telemetry_frames").select("partition", "offset", "value")
+    alerts = raise_alerts(decode_frames(frames).where("error is null"))
+    outlet = Outlet(spark, "telemetry_to_alert_messages")
+    outlet.deliver({"alert_topic": alert_messages(alerts)}, next_offsets(frames))
+    return outlet.read("alert_topic").select("partition", "offset", "alert_type", "key", "value")
+
+
+def decode_sales(frames: DataFrame, writers: dict[int, str]) -> DataFrame:
+    """Framed sales messages with their fields, found by name in the schema that each was written with.
+
+    ``writers`` has the record schemas (JSON text) by id. Works on streams as well, so the
+    summary of a framed topic is the summary of ``decode_sales(stream, writers)``.
+    """
+    return records.decode_messages(frames, writers, SALE_COLUMNS)
+
+
 def encode_readings(readings: DataFrame, schema_id: int = 1, out: str = "value") -> DataFrame:
     """Add ``out``: each reading as a framed message of the given writer schema."""
     return avro.encode_record(readings, READING_WRITER_SCHEMAS[schema_id], schema_id, out)

@@ -7,7 +7,7 @@ in DECIMAL and converted to DOUBLE once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sales_topic as st
@@ -80,6 +80,30 @@ def sales_minute_totals_by_sale_time(spark: SparkSession, base: str) -> DataFram
     return windowed_totals(d, ["category"]).select(*SUMMARY_COLUMNS)
 
 
+def sales_summary_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """The published summaries that late or re-published messages made wrong, and their right totals.
+
+    Right is what counts each stored sale once, late or not, with its first message in log order.
+    """
+    messages = read_table(spark, base, "sales_messages")
+    published = mark_late(prepare(messages), "clock_ms").where("not late")
+    first = F.min(F.struct("partition", "offset", "publish_ts", "category", "quantity", "price")).alias("m")
+    once = prepare(messages.groupBy("transaction_id", "timestamp").agg(first).select("m.*"))
+    columns = ["category", "window_start", "window_end", "quantity", "amount"]
+    both = published.select(F.lit(False).alias("right"), *columns).union(
+        assign_window(once, "clock_ms").select(F.lit(True), *columns))
+
+    def total(right: bool, value: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("right") == right, F.col(value))), F.lit(0))
+
+    sums = both.groupBy("category", "window_start", "window_end").agg(
+        total(False, "quantity").alias("published_quantity"), total(True, "quantity").alias("correct_quantity"),
+        total(False, "amount").alias("published"), total(True, "amount").alias("correct"))
+    wrong = sums.where("published_quantity <> correct_quantity or published <> correct")
+    return wrong.select("category", "window_start", "window_end", "published_quantity", "correct_quantity",
+                        F.col("published").cast("double").alias("published_revenue"), F.col("correct").cast("double").alias("correct_revenue"))
+
+
 # DuckDB statements over tables registered under their own names; each states the
 # result of the job of the same name and serves as its test.
 _DECODED_SALES_SQL = """
@@ -246,3 +270,21 @@ PRODUCT_HEAVY_HITTERS_APPROX_SQL = """
 SELECT product_id, count(*) AS n_messages FROM sales_messages GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM sales_messages)
 """
+
+SALES_SUMMARY_CORRECTIONS_SQL = f"""
+WITH published AS (SELECT category, window_start, quantity, p FROM ({_KEPT_SQL}) k),
+once AS (
+  SELECT category, clock_ms - (clock_ms % 60000) AS window_start, quantity,
+         CASE WHEN abs(cents) <= 9999999999 THEN cents END AS p
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, "timestamp" ORDER BY partition, "offset") AS rn
+        FROM ({_DECODED_SALES_SQL}) d) x
+  WHERE rn = 1),
+sums AS (
+  SELECT category, window_start, sum(w * quantity) AS pq, sum(r * quantity) AS cq,
+         coalesce(sum(w * CAST(quantity AS HUGEINT) * p), 0) AS pr, coalesce(sum(r * CAST(quantity AS HUGEINT) * p), 0) AS cr
+  FROM (SELECT 1 AS w, 0 AS r, * FROM published UNION ALL SELECT 0, 1, * FROM once) b GROUP BY ALL)
+SELECT category, window_start, window_start + 60000 AS window_end, CAST(pq AS BIGINT) AS published_quantity,
+       CAST(cq AS BIGINT) AS correct_quantity, CAST(pr / 100.0 AS DOUBLE) AS published_revenue,
+       CAST(cr / 100.0 AS DOUBLE) AS correct_revenue
+FROM sums WHERE pq <> cq OR pr <> cr
+"""

@@ -13,6 +13,7 @@ from util import duck_rows, sorted_rows
 CASES = {
     "sales_summary": (sales_summary.sales_summary, sales_summary.SALES_SUMMARY_SQL),
     "sales_summary_changelog": (sales_summary.sales_summary_changelog, sales_summary.SALES_SUMMARY_CHANGELOG_SQL),
+    "sales_summary_corrections": (sales_summary.sales_summary_corrections, sales_summary.SALES_SUMMARY_CORRECTIONS_SQL),
     "sales_late_messages": (sales_summary.sales_late_messages, sales_summary.SALES_LATE_MESSAGES_SQL),
     "sales_minute_totals_by_sale_time": (sales_summary.sales_minute_totals_by_sale_time,
                                          sales_summary.SALES_MINUTE_TOTALS_BY_SALE_TIME_SQL),
