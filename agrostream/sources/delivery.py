@@ -55,7 +55,7 @@ class Outlet:
     def offsets(self) -> dict[int, int]:
         """The next offset to read of each topic partition that was read before."""
         records = self._records()
-        return {} if records is None else offset_map(records.select(F.inline("positions")))
+        return {} if records is None else offset_map(records.select(F.inline("positions")).select("partition", "next_offset"))
 
     def cursor(self) -> dt.datetime | None:
         """The greatest time cursor saved, or None."""

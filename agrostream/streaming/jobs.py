@@ -1,11 +1,12 @@
 """The streaming jobs: alerting, sales summary, staging load, per-sensor minute
-averages and redelivery removal. Each ``*_stream(spark, base)`` runs its job on the
+averages, incremental extract and redelivery removal. Each ``*_stream(spark, base)`` runs its job on the
 topic table below ``base`` until the available input is consumed, in a fresh
 folder under the session's checkpoint folder, and returns the final result; the
 ``run_*`` functions take a stream and an output folder for continuous use."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from .. import schemas
 from ..config import fresh_dir
 from ..functions.timeutil import epoch_ms
 from ..operators import alerts as al
+from ..operators import extract as ex
 from ..operators import staging as sg
 from ..operators.ordered import offset_bucket, running_max
 from ..operators.telemetry import PAYLOAD, usable
@@ -23,9 +25,11 @@ from ..plans import sales_summary as ss
 from ..plans.alert_store import alert_documents, alert_messages
 from ..operators.windows import GRACE_MS
 from ..sources.commits import restart_offsets
-from ..sources.delivery import from_offsets, offset_map
+from ..sources.delivery import Outlet, from_offsets, offset_map
 from ..sources.tables import read_table
+from ..sources.topic import publish
 from . import state
+from .polls import EPOCH, poll_times
 from .runner import run_batches, table_stream, topic_stream
 from .windowed import WindowedSpec, final_rows, process_batch
 
@@ -106,6 +110,54 @@ def summary_window_eviction_stream(spark: SparkSession, base: str) -> DataFrame:
         "category", "window_start", "window_end", "quantity_at_stop", closed.alias("closed_at_stop"), "total_quantity", "total_revenue")
 
 
+# incremental extract ---------------------------------------------------------
+
+POLL_SECONDS = 2
+EXTRACT_STOP = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+SALES_TOPIC = "sales-transactions"
+
+
+def run_extract(stored: DataFrame, out: str, until: dt.datetime | None = None, every: int = POLL_SECONDS, partitions: int = 4,
+                available_now: bool = True):
+    """Polls the stored sales table and publishes its new rows to the sales topic, keyed by transaction id.
+
+    A poll takes the rows stored after the saved cursor and before the poll's time. The
+    cursor is saved with the published rows, so a poll that is repeated after a failure finds
+    nothing to publish again. ``published_at`` is the time of the first poll after a row was
+    stored, also when one batch catches up on many polls.
+    """
+    outlet = Outlet(stored.sparkSession, "sales_extract", out)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = batch.agg(F.max("before")).first()[0]
+        if before is None:
+            return
+        cursor = outlet.cursor() or EPOCH
+        rows = ex.poll_rows(stored, ex.ts_literal(cursor), F.timestamp_micros(F.lit(before)))
+        poll = (F.floor(F.unix_seconds("timestamp") / every) + 1) * every
+        messages = ex.publishable(rows).drop("topic").withColumn("published_at", F.timestamp_seconds(poll))
+        publish(outlet, SALES_TOPIC, messages, "msg_key", ["published_at", "timestamp", "msg_key"], F.col("timestamp"), partitions)
+
+    return run_batches(poll_times(stored.sparkSession, every, until), handle, os.path.join(out, "checkpoint"), available_now,
+                       processing_time=f"{every} seconds")
+
+
+def sales_extract_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The extract stopped and started again: every stored row with its place in the topic and the run that published it."""
+    out = fresh_dir(spark, "sales_extract_stream")
+    stored = read_table(spark, base, "sales_transactions")
+    outlet = Outlet(spark, "sales_extract", out)
+    run_extract(stored, out, until=EXTRACT_STOP)
+    at_stop = outlet.offsets()
+    last = stored.agg(F.unix_micros(F.max("timestamp"))).first()[0] or 0
+    run_extract(stored, out, until=max(EXTRACT_STOP, EPOCH + dt.timedelta(microseconds=last, seconds=POLL_SECONDS)))
+    second = from_offsets(at_stop) if at_stop else F.lit(True)
+    topic = outlet.read(SALES_TOPIC)
+    if topic is None:
+        return spark.createDataFrame([], "transaction_id string, timestamp timestamp, msg_key string, published_at timestamp, run int, partition int, offset long")
+    return topic.select("transaction_id", "timestamp", "msg_key", "published_at", F.when(second, 2).otherwise(1).alias("run"), "partition", "offset")
+
+
 # per-sensor minute averages -----------------------------------------------
 
 MAX_AGE_MS = 86_400_000
