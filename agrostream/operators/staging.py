@@ -10,11 +10,11 @@ quarantine with the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.floats import cents_from_text
-from ..functions.timeutil import utc_second
+from ..functions.timeutil import utc_date, utc_second
 
 ID_MAX_CHARS = 50
 CATEGORY_MAX_CHARS = 100
@@ -53,37 +53,58 @@ def conform(raw: DataFrame, clock: str = "publish_ts") -> DataFrame:
              .drop("__cents"))
 
 
-def enforce_key(conformed: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split conformed messages into (accepted rows, key rejects).
+def mark(raw: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per raw message, typed, with ``accepted``, ``n_rejected`` and the ``reason`` of what is refused.
 
-    ``conformed`` has one row per message with ``n_copies``. A message whose key is
-    already stored is refused; of the rest, the first message of each key in
-    (partition, offset) order is accepted and all later ones refused, and the
-    extra copies of an accepted message are refused too. The first message per key
-    is found by a partial aggregation, so a key repeated very often is reduced
-    before the shuffle.
+    ``known`` has the keys that are taken, with the position (``partition``, ``offset``) of the message that
+    took them, or -1 for keys that cannot be lost again. Of all messages with a key, the first in
+    (partition, offset) order has it. Copies of an accepted message count as refused. The
+    first message of a key is found by a partial aggregation, so that a key repeated very
+    often is reduced before the shuffle.
     """
-    valid = conformed.where(F.col("reason").isNull())
-    stored_keys = stored.select(*KEY).distinct().withColumn("__stored", F.lit(True))
-    v = valid.join(stored_keys, KEY, "left")
-    fresh = v.where(F.col("__stored").isNull())
-    winners = fresh.groupBy(*KEY).agg(F.min(F.struct("partition", "offset")).alias("__w"))
-    marked = fresh.join(winners, KEY).withColumn(
-        "__winner", (F.col("partition") == F.col("__w.partition")) & (F.col("offset") == F.col("__w.offset")))
-    accepted = marked.where("__winner").select(*STORED_COLUMNS)
-    dup_fresh = marked.select("partition", "offset", F.lit("duplicate_key").alias("reason"),
-                              (F.col("n_copies") - F.when(F.col("__winner"), 1).otherwise(0)).alias("n_rows"))
-    dup_stored = v.where(F.col("__stored")).select("partition", "offset", F.lit("duplicate_key").alias("reason"),
-                                                  F.col("n_copies").alias("n_rows"))
-    rejects = dup_fresh.unionByName(dup_stored).where(F.col("n_rows") > 0)
-    return accepted, rejects
+    conformed = conform(collapse_rereads(raw))
+    place = F.struct(*[F.col(c).cast("long").alias(c) for c in ("partition", "offset")]).alias("__place")
+    takers = conformed.where("reason is null").select(*KEY, place).union(known.select(*KEY, place))
+    first = takers.groupBy(*KEY).agg(F.min("__place").alias("__first"))
+    won = F.col("reason").isNull() & (F.col("partition") == F.col("__first.partition")) & (F.col("offset") == F.col("__first.offset"))
+    marked = conformed.join(first, KEY, "left").withColumn("accepted", F.coalesce(won, F.lit(False)))
+    return marked.withColumn("n_rejected", F.col("n_copies") - F.col("accepted").cast("long")).withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("n_rejected") > 0, "duplicate_key"))).drop("__first")
+
+
+def accepted_rows(marked: DataFrame, *more: str) -> DataFrame:
+    """The rows to append, with the columns named in ``more``."""
+    return marked.where("accepted").select(*STORED_COLUMNS, *more)
+
+
+def rejected_rows(marked: DataFrame) -> DataFrame:
+    """The quarantine: refused messages with their reason and number of copies."""
+    return marked.where("n_rejected > 0").select("partition", "offset", "reason", F.col("n_rejected").alias("n_rows"))
+
+
+def lasting(keys: DataFrame) -> DataFrame:
+    """``keys`` as keys that no later message can take."""
+    return keys.select(*KEY, F.lit(-1).alias("partition"), F.lit(-1).alias("offset"))
 
 
 def load(raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows to append, quarantine) for a stretch of the raw sales topic."""
-    conformed = conform(collapse_rereads(raw))
-    accepted, key_rejects = enforce_key(conformed, stored)
-    type_rejects = conformed.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", F.col("n_copies").cast("long").alias("n_rows"))
-    rejects = type_rejects.unionByName(key_rejects.withColumn("n_rows", F.col("n_rows").cast("long")))
-    return accepted, rejects
+    marked = mark(raw, lasting(stored))
+    return accepted_rows(marked), rejected_rows(marked)
+
+
+def insert_span(raw: DataFrame, clock: str = "publish_ts") -> tuple[Column, Column] | None:
+    """The first and last insert second that ``raw`` can have; None without rows."""
+    low, high = raw.agg(F.unix_micros(F.min(clock)), F.unix_micros(F.max(clock))).first()
+    return None if low is None else (utc_second(F.timestamp_micros(F.lit(low))), F.timestamp_micros(F.lit(high)))
+
+
+def keys_within(table: DataFrame, span: tuple[Column, Column] | None) -> DataFrame:
+    """The rows of a table whose insert time lies in ``span``, as no others can share a key with the messages.
+
+    A table kept by ``day`` is only read for the days of the span.
+    """
+    if span is None:
+        return table.limit(0)
+    found = table.where(F.col("timestamp").between(*span))
+    return found.where(F.col("day").between(*map(utc_date, span))) if "day" in table.columns else found

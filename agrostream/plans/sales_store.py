@@ -49,16 +49,19 @@ def _money(c):
 def stage(outlet: Outlet, raw: DataFrame, stored: DataFrame | None, starts: dict[int, int] | None = None) -> DataFrame:
     """Load the raw sales that ``outlet`` has not taken yet; the messages read.
 
-    Accepted rows are appended, refused ones quarantined with their reason, and the offsets
+    Appended rows are kept by day, and only the days that the messages fall on are searched for their keys. Accepted rows are appended, refused ones quarantined with their reason, and the offsets
     committed last. ``starts`` are the positions to begin at before the first delivery.
     """
     new = raw.where(from_offsets((starts or {}) | outlet.offsets()))
-    known = [t.select(*sg.KEY) for t in (stored, outlet.read("appended")) if t is not None]
-    keys = known[0] if known else raw.sparkSession.createDataFrame([], "transaction_id string, timestamp timestamp")
+    span = sg.insert_span(new)
+    known = [sg.lasting(sg.keys_within(t, span)) for t in (stored, outlet.read("appended")) if t is not None]
+    keys = known[0] if known else raw.sparkSession.createDataFrame([], "transaction_id string, timestamp timestamp, partition int, offset int")
     for more in known[1:]:
         keys = keys.union(more)
-    accepted, rejects = sg.load(new, keys)
-    outlet.deliver({"appended": accepted, "quarantine": rejects}, next_offsets(new))
+    marked = sg.mark(new, keys).persist()
+    appended = sg.accepted_rows(marked).withColumn("day", utc_date("timestamp"))
+    outlet.deliver({"appended": appended, "quarantine": sg.rejected_rows(marked)}, next_offsets(new), split_by={"appended": "day"})
+    marked.unpersist()
     return new
 
 
@@ -69,7 +72,7 @@ def sales_staging_load(spark: SparkSession, base: str, folder: str | None = None
     """
     outlet = Outlet(spark, "sales_staging_load", folder)
     stage(outlet, read_table(spark, base, "raw_sales"), _stored(spark, base))
-    return outlet.read("appended")
+    return outlet.read("appended").select(*sg.STORED_COLUMNS)
 
 
 def sales_staging_resume(spark: SparkSession, base: str, connector: str = "sales-db-sink", folder: str | None = None) -> DataFrame:

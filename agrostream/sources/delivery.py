@@ -28,11 +28,14 @@ class Outlet:
         self.spark = spark
         self.folder = folder or fresh_dir(spark, job)
 
-    def deliver(self, outputs: dict[str, DataFrame], positions: DataFrame, split_by: str | None = None) -> None:
-        """Write ``outputs``, then record ``positions``: one row per topic partition, or one cursor."""
+    def deliver(self, outputs: dict[str, DataFrame], positions: DataFrame, split_by: dict[str, str] | None = None) -> None:
+        """Write ``outputs``, then record ``positions``: one row per topic partition, or one cursor.
+
+        ``split_by`` names a column for outputs that are kept in a folder for each of its values.
+        """
         delivery = f"delivery=d{uuid.uuid4().hex}"
         for name, rows in outputs.items():
-            rows.write.parquet(os.path.join(self.folder, name, delivery), partitionBy=split_by)
+            rows.write.parquet(os.path.join(self.folder, name, delivery), partitionBy=(split_by or {}).get(name))
         record = positions.agg(F.collect_list(F.struct(*positions.columns)).alias("positions"))
         record.write.parquet(os.path.join(self.folder, PROGRESS, delivery))
 
@@ -98,5 +101,5 @@ def deliver_checked(spark: SparkSession, job: str, topic: DataFrame, check, refu
     outlet = Outlet(spark, job, folder)
     new = topic.where(from_offsets(outlet.offsets()))
     state = F.when(F.expr(refused), "quarantine").otherwise("accepted")
-    outlet.deliver({"messages": check(new).withColumn("state", state)}, next_offsets(new), split_by="state")
+    outlet.deliver({"messages": check(new).withColumn("state", state)}, next_offsets(new), split_by={"messages": "state"})
     return outlet.read("messages").drop("state")

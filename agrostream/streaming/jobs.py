@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..config import fresh_dir
-from ..functions.timeutil import epoch_ms
+from ..functions.timeutil import epoch_ms, utc_date
 from ..operators import alerts as al
 from ..operators import extract as ex
 from ..operators import staging as sg
@@ -200,28 +200,54 @@ def sensor_minute_averages_stream(spark: SparkSession, base: str) -> DataFrame:
 # staging load --------------------------------------------------------------
 
 def run_staging(stream: DataFrame, stored: DataFrame, out: str, available_now: bool = True):
-    """Append accepted rows per batch; keys already stored or appended by an earlier
-    batch are refused. Rejects go to the quarantine with their reason."""
+    """Append accepted rows per batch; refused ones go to the quarantine with their reason.
+
+    A key belongs to its first message in (partition, offset) order, also if a later batch
+    brings that message from another topic partition. The row appended before then gives way: it is
+    quarantined, and :func:`appended_sales` leaves it out. Appended rows are kept by day, and a
+    batch reads only the days that its own messages fall on.
+    """
     appended_root, rejects_root = os.path.join(out, "appended"), os.path.join(out, "rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = state.read_all(spark, appended_root)
-        known = stored.select(*sg.KEY)
+        span = sg.insert_span(batch)
+        known = sg.lasting(sg.keys_within(stored, span))
+        earlier = state.read_all(batch.sparkSession, appended_root)
+        if earlier is not None:
+            earlier = first_per_key(sg.keys_within(earlier.where(F.col(state.BATCH_COL) < batch_id), span))
+            known = known.union(earlier.select(known.columns))
+        marked = sg.mark(batch, known).persist()
+        accepted = sg.accepted_rows(marked, "partition", "offset").withColumn("day", utc_date("timestamp"))
+        state.write_version(accepted, appended_root, batch_id, split_by="day")
+        rejects = sg.rejected_rows(marked)
         if earlier is not None:
-            known = known.unionByName(earlier.where(F.col(state.BATCH_COL) < batch_id).select(*sg.KEY))
-        accepted, rejects = sg.load(batch, known)
-        state.write_version(accepted, appended_root, batch_id)
+            gone = earlier.select(*sg.KEY, "partition", "offset").join(accepted.select(*sg.KEY), sg.KEY, "left_semi")
+            rejects = rejects.union(gone.select("partition", "offset", F.lit("duplicate_key"), F.lit(1).cast("long")))
         state.write_version(rejects, rejects_root, batch_id)
+        marked.unpersist()
     return run_batches(stream, handle, os.path.join(out, "checkpoint"), available_now)
 
 
+def first_per_key(appended: DataFrame) -> DataFrame:
+    """Of appended rows with one key, that of the first message in (partition, offset) order."""
+    rest = [c for c in sg.STORED_COLUMNS if c not in sg.KEY]
+    first = F.min(F.struct("partition", "offset", *rest)).alias("first")
+    return appended.groupBy(*sg.KEY).agg(first).select(*sg.KEY, "first.*")
+
+
+def appended_sales(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that :func:`run_staging` has appended below ``out``."""
+    appended = state.read_all(spark, os.path.join(out, "appended"))
+    if appended is None:
+        return spark.createDataFrame([], schemas.STORED_SALE)
+    return first_per_key(appended).select(*sg.STORED_COLUMNS)
+
+
 def sales_staging_stream(spark: SparkSession, base: str) -> DataFrame:
     """The staging load run continuously on the raw sales topic; all appended rows."""
     out = fresh_dir(spark, "sales_staging_stream")
-    run_staging(table_stream(spark, base, "raw_sales", schemas.RAW_SALES),
-                read_table(spark, base, "sales_transactions"), out)
-    return state.read_all(spark, os.path.join(out, "appended")).select(*sg.STORED_COLUMNS)
+    run_staging(table_stream(spark, base, "raw_sales", schemas.RAW_SALES), read_table(spark, base, "sales_transactions"), out)
+    return appended_sales(spark, out)
 
 
 # redelivery removal --------------------------------------------------------

@@ -20,9 +20,9 @@ def version_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COL}={batch_id}")
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write (or rewrite, on a replay) the version of ``batch_id``."""
-    df.write.mode("overwrite").parquet(version_path(root, batch_id))
+def write_version(df: DataFrame, root: str, batch_id: int, split_by: str | None = None) -> None:
+    """Write (or rewrite, on a replay) the version of ``batch_id``, in folders by the column ``split_by`` if given."""
+    df.write.mode("overwrite").parquet(version_path(root, batch_id), partitionBy=split_by)
 
 
 def read_version(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame | None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from agrostream import schemas
 from agrostream.operators import staging
-from agrostream.plans import sales_summary
+from agrostream.plans import sales_store, sales_summary
+from agrostream.sources.delivery import Outlet
 from agrostream.sources.tables import read_table
 from agrostream.streaming import jobs, runner, state
 from agrostream.streaming.windowed import final_rows
@@ -88,6 +89,33 @@ def test_staging_stream_restart(spark, data_dir):
     assert appended.count() + rejects.agg(F.sum("n_rows")).first()[0] == raw.count()
 
 
+def test_the_first_message_of_a_key_wins_in_any_batch(spark, data_dir):
+    """Messages dealt over two partitions, so that a later batch brings earlier positions of known keys."""
+    base = os.path.join(data_dir, "odd")
+    raw = read_table(spark, base, "raw_sales")
+    again = raw.withColumn("partition", F.lit(1)).withColumn("price", (F.col("price") + 1).cast("float"))
+    late = again.select(*raw.columns).union(raw.withColumn("offset", F.col("offset") + 1_000_000))
+    late = late.withColumn("partition", F.when(F.col("offset") < 1_000_000, 1).otherwise(0).cast("int"))
+    stored = read_table(spark, base, "sales_transactions")
+    topic, out = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="out-")
+    for partition in (1, 0):
+        late.where(F.col("partition") == partition).coalesce(1).write.mode("append").parquet(topic)
+        jobs.run_staging(spark.readStream.schema(schemas.RAW_SALES).parquet(topic), stored, out)
+    accepted, _ = staging.load(late, stored)
+    appended = jobs.appended_sales(spark, out)
+    assert sorted_rows(appended.collect()) == sorted_rows(accepted.collect())
+    rejects = state.read_all(spark, os.path.join(out, "rejects"))
+    assert appended.count() + rejects.agg(F.sum("n_rows")).first()[0] == late.count()
+
+
+def test_only_the_days_of_a_batch_are_searched(spark, data_dir, tmp_path):
+    sales_store.sales_staging_load(spark, os.path.join(data_dir, "odd"), folder=str(tmp_path))
+    messages = read_table(spark, os.path.join(data_dir, "odd"), "raw_sales").where("publish_ts < '2026-03-03'")
+    found = staging.keys_within(Outlet(spark, "", str(tmp_path)).read("appended"), staging.insert_span(messages))
+    assert "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().toString()
+    assert {str(r.day) for r in found.select("day").distinct().collect()} == {"2026-03-02"}
+
+
 def test_dedup_stream_restart(spark, data_dir):
     readings = read_table(spark, os.path.join(data_dir, "odd"), "sensor_readings")
     out = run_in_two_starts(spark, readings, schemas.SENSOR_READINGS, jobs.run_dedup)
