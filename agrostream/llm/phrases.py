@@ -28,6 +28,8 @@ from agrostream.llm.words import Words, split_words
 PIECE_ENDS = b".,;:!?"
 #: Bits of the hash that pairs are counted by. The table of frequent hashes takes 2**23 bytes.
 PAIR_BITS = 26
+#: Text that is worked on at once. Its words take many times as much memory.
+SLICE_BYTES = 4 << 20
 _TO_PIECES = bytes.maketrans(bytes(range(65, 91)) + PIECE_ENDS + b"\x0b\x0c\r", bytes(range(97, 123)) + b"\n" * (len(PIECE_ENDS) + 3))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -61,7 +63,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
         found, n = np.unique(pair_hashes(words, langs, names)[~words.ends], return_counts=True)
         return pa.record_batch([pa.array(found.astype(np.int32)), pa.array(n)], ["pair", "n"])
 
-    counted = map_texts(texts, "text", "pair int, n long", count).groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    counted = map_texts(texts, "text", "pair int, n long", count, SLICE_BYTES).groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     # One row for 64 hashes, so at most 2 ** (PAIR_BITS - 6) rows come to the driver.
     bits = counted.groupBy(F.shiftright("pair", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, pair % 64)")).alias("bits")).toArrow()
     table = np.zeros(1 << PAIR_BITS - 6, np.int64)
@@ -90,7 +92,7 @@ def count_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
         return pa.record_batch([names.take(found["lang"].combine_chunks()), *[texts_of.take(found[c].combine_chunks()) for c in columns],
                                 found["count_all"].combine_chunks()], ["lang", *columns, "n"])
 
-    return map_texts(texts, "text", f"lang string, {', '.join(f'{c} string' for c in columns)}, n long", count)
+    return map_texts(texts, "text", f"lang string, {', '.join(f'{c} string' for c in columns)}, n long", count, SLICE_BYTES)
 
 
 def phrase_counts(texts: DataFrame, longest: int = 5, least: int = 100) -> DataFrame:
