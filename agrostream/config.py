@@ -43,15 +43,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     machine-local path. When the session names no checkpoint folder (a local run),
     one is created and registered so that later calls agree.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        base = tempfile.mkdtemp(prefix="agrostream-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="agrostream-"))
+        base = spark.sparkContext.getCheckpointDir()
     return os.path.join(base, *parts) if parts else base
 
 

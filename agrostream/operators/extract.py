@@ -54,11 +54,11 @@ def poll_rows(stored: DataFrame, lo: Column, hi: Column | None, column: str = "t
     return stored.where(cond)
 
 
-def publishable(rows: DataFrame) -> DataFrame:
-    """Rows keyed by transaction id and routed, in the topic's column order."""
+def publishable(rows: DataFrame, *more: str) -> DataFrame:
+    """Rows keyed by transaction id and routed, in the topic's column order, then the columns named in ``more``."""
     keyed = extract_key(with_key(rows))
     return keyed.select(route().alias("topic"), "msg_key", "transaction_id", "product_id", "category",
-                        "quantity", "price", "timestamp")
+                        "quantity", "price", "timestamp", *more)
 
 
 def next_cursor(published: DataFrame, lo: Column, column: str = "timestamp") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import avro
+from ..functions.timeutil import utc_date
 from ..operators.documents import assign_object_ids
 from ..sources.commits import restart_offsets
 from ..sources.delivery import Outlet, deliver_checked, from_offsets, next_offsets, offset_map
@@ -99,11 +100,18 @@ def alert_doc_gaps(spark: SparkSession, base: str) -> DataFrame:
     return out.where(F.col("n_messages") != F.col("n_documents"))
 
 
-def alert_docs_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """The collection reduced to the earliest inserted document of each alert content."""
+def alert_docs_dedup(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The collection reduced to the earliest inserted document of each alert content.
+
+    The reduced collection is written by day of insertion. Another run on the same ``folder``
+    writes it anew.
+    """
     docs = read_table(spark, base, "alert_docs")
-    return docs.groupBy(*CONTENT).agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("n_copies")).select(
-        "_id", *CONTENT, "n_copies")
+    reduced = docs.groupBy(*CONTENT).agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("n_copies"))
+    inserted = F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("long"))
+    outlet = Outlet(spark, "alert_docs_dedup", folder)
+    outlet.replace_days("alert_docs", reduced.withColumn("day", utc_date(inserted)), docs.agg(F.max("_id").alias("last_id")))
+    return outlet.current_days("alert_docs").select("_id", *CONTENT, "n_copies")
 
 
 def latest_alerts(spark: SparkSession, base: str, n: int = 5) -> DataFrame:

@@ -13,7 +13,7 @@ from ..config import fresh_dir
 from ..functions.timeutil import utc_date, utc_hour
 from ..operators import extract as ex
 from ..operators import staging as sg
-from ..operators.lake import land_once
+from ..operators.lake import archive
 from ..operators.telemetry import ascii_lower
 from ..sources.commits import restart_cursor, restart_offsets
 from ..sources.delivery import Outlet, from_offsets, next_offsets, offset_map
@@ -120,12 +120,18 @@ def sales_incremental_extract(spark: SparkSession, base: str, lo: dt.datetime =
     return outlet.read("sales_topic")
 
 
-def sales_extract_polls(spark: SparkSession, base: str) -> DataFrame:
-    """Which poll of the chain (bounds every six hours) publishes each stored row."""
-    d = _stored(spark, base).select(
-        "transaction_id", "timestamp",
-        ex.poll_number("timestamp", POLL_BASE + POLL_STEP, POLL_STEP, POLL_COUNT, FIRST_CURSOR).alias("poll"))
-    return d.where(F.col("poll").isNotNull())
+def sales_extract_polls(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Which poll of the chain (bounds every six hours) published each stored row.
+
+    The rows are published keyed by transaction id, with the cursor that each poll leaves. Another
+    run on the same ``folder`` goes on from the last cursor.
+    """
+    outlet = Outlet(spark, "sales_extract_polls", folder)
+    poll = ex.poll_number("timestamp", POLL_BASE + POLL_STEP, POLL_STEP, POLL_COUNT, FIRST_CURSOR)
+    rows = ex.poll_rows(_stored(spark, base), ex.ts_literal(outlet.cursor() or FIRST_CURSOR), None)
+    rows = rows.withColumn("poll", poll).where("poll is not null")
+    outlet.deliver({"sales_topic": ex.publishable(rows, "poll")}, rows.groupBy("poll").agg(F.max("timestamp").alias("cursor")))
+    return outlet.read("sales_topic").select("transaction_id", "timestamp", "poll")
 
 
 def sales_extract_resume(spark: SparkSession, base: str, connector: str = "sales-db-extract") -> DataFrame:
@@ -138,12 +144,13 @@ def sales_extract_resume(spark: SparkSession, base: str, connector: str = "sales
 
 # lake ---------------------------------------------------------------------
 
-def raw_sales_archive(spark: SparkSession, base: str) -> DataFrame:
-    """The raw sales topic landed once per message in a table partitioned by publish date."""
-    raw = read_table(spark, base, "raw_sales")
-    path = fresh_dir(spark, "raw_sales_archive")
-    land_once(raw, path)
-    return spark.read.parquet(path).select(*RAW_COLUMNS, "publish_date")
+def raw_sales_archive(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The raw sales topic landed once per message in a table partitioned by publish date.
+
+    Another run on the same ``folder`` adds the messages that are not there yet.
+    """
+    landed = archive(read_table(spark, base, "raw_sales"), folder or fresh_dir(spark, "raw_sales_archive"))
+    return landed.select(*RAW_COLUMNS, "publish_date")
 
 
 def raw_sales_from_latest(spark: SparkSession, base: str, start: dt.datetime = LATEST_START) -> DataFrame:

@@ -14,7 +14,7 @@ from ..operators import sales_topic as st
 from ..operators.windows import GRACE_MS, WINDOW_MS, assign_window, mark_late, running_totals, windowed_totals
 from ..functions.decimals import decimal_from_bytes
 from ..functions.timeutil import epoch_ms, utc_date
-from ..sources.delivery import Outlet, deliver_checked, next_offsets
+from ..sources.delivery import Outlet, deliver_checked, from_offsets, next_offsets
 from ..sources.tables import read_table
 
 SUMMARY_COLUMNS = ["category", "window_start", "window_end", "total_quantity", "total_revenue"]
@@ -161,15 +161,29 @@ def sales_messages_validation(spark: SparkSession, base: str) -> DataFrame:
         "partition", "offset", "valid", "reason")
 
 
-def sales_replica_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """State of a replica keyed by (transaction_id, timestamp) after merging every
-    message, the latest in log order winning."""
-    m = read_table(spark, base, "sales_messages")
-    last = F.max(F.struct("partition", "offset", "product_id", "category", "quantity", "price")).alias("m")
-    d = m.groupBy("transaction_id", "timestamp").agg(last)
-    d = d.select("transaction_id", "timestamp", "m.product_id", "m.category", "m.quantity",
-                 decimal_from_bytes(F.col("m.price")).alias("price"), "m.partition", "m.offset")
-    return d
+REPLICA_COLUMNS = ["transaction_id", "timestamp", "product_id", "category", "quantity", "price", "partition", "offset"]
+
+
+def upsert(replica: DataFrame | None, messages: DataFrame) -> DataFrame:
+    """The replica rows of every day that ``messages`` have sales of, the latest message per key winning."""
+    rows = st.with_price(messages, out="price").select(*REPLICA_COLUMNS).withColumn("day", utc_date("timestamp"))
+    if replica is not None:
+        rows = rows.union(replica.join(rows.select("day").distinct(), "day", "left_semi").select(rows.columns))
+    rest = [c for c in REPLICA_COLUMNS[2:] if c not in ("partition", "offset")]
+    last = F.max(F.struct("partition", "offset", *rest)).alias("m")
+    return rows.groupBy("day", "transaction_id", "timestamp").agg(last).select("day", "transaction_id", "timestamp", "m.*")
+
+
+def sales_replica_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """A replica of the stored sales, keyed by (transaction_id, timestamp), after merging the sales topic into it.
+
+    The replica is kept by day, and a merge writes the days anew that it touches. Another run on
+    the same ``folder`` merges only the messages that came since.
+    """
+    outlet = Outlet(spark, "sales_replica", folder)
+    messages = read_table(spark, base, "sales_messages").where(from_offsets(outlet.offsets()))
+    outlet.replace_days("replica", upsert(outlet.current_days("replica"), messages), next_offsets(messages))
+    return outlet.current_days("replica").select(*REPLICA_COLUMNS)
 
 
 def sales_republished_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ..operators import alerts as al
 from ..operators import telemetry as tm
 from ..operators.ordered import previous_value, running_max
 from ..config import fresh_dir
-from ..operators.lake import land_once
+from ..operators.lake import archive
 from ..sources.delivery import Outlet, deliver_checked, from_offsets, next_offsets
 from ..sources.tables import read_table
 from .alert_store import alert_documents, alert_messages
@@ -219,12 +219,13 @@ def telemetry_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_0
                      F.col("q")[1].alias("p99_lag_ms")))
 
 
-def telemetry_archive(spark: SparkSession, base: str) -> DataFrame:
-    """The telemetry topic landed once per message in a table partitioned by publish date."""
+def telemetry_archive(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The telemetry topic landed once per message in a table partitioned by publish date.
+
+    Another run on the same ``folder`` adds the messages that are not there yet.
+    """
     r = readings(spark, base)
-    path = fresh_dir(spark, "telemetry_archive")
-    land_once(r, path)
-    return spark.read.parquet(path).select(*r.columns, "publish_date")
+    return archive(r, folder or fresh_dir(spark, "telemetry_archive")).select(*r.columns, "publish_date")
 
 
 # DuckDB statements over tables registered under their own names; each states the

@@ -55,6 +55,20 @@ class Outlet:
         rows = self.spark.read.parquet(os.path.join(self.folder, name))
         return rows.join(records.select("delivery"), "delivery", "left_semi").drop("delivery")
 
+    def replace_days(self, name: str, rows: DataFrame, positions: DataFrame) -> None:
+        """Deliver the whole content of output ``name`` for the values of ``day`` that ``rows`` has."""
+        records = self._records()
+        version = 0 if records is None else records.count()
+        self.deliver({name: rows.withColumn("version", F.lit(version).cast("long"))}, positions, split_by={name: "day"})
+
+    def current_days(self, name: str) -> DataFrame | None:
+        """Output ``name`` as :meth:`replace_days` has left it: of each day, the rows delivered last."""
+        rows = self.read(name)
+        if rows is None or not {"day", "version"} <= set(rows.columns):
+            return None
+        newest = rows.groupBy("day").agg(F.max("version").alias("version"))
+        return rows.join(newest, ["day", "version"], "left_semi").drop("version")
+
     def offsets(self) -> dict[int, int]:
         """The next offset to read of each topic partition that was read before."""
         records = self._records()

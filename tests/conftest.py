@@ -11,9 +11,7 @@ def spark():
     s = build_session("local[4]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="agrostream-test-")
-        s.sparkContext.setCheckpointDir(d)
-        s.conf.set("spark.checkpoint.dir", d)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="agrostream-test-"))
     yield s
     s.stop()
 

@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from agrostream.plans import alert_store, sales_store, sensors
+from agrostream.operators.lake import archive
+from agrostream.plans import alert_store, sales_store, sales_summary, sensors
 from agrostream.sources.delivery import Outlet, from_offsets
 from agrostream.sources.tables import read_table
 
@@ -37,6 +38,11 @@ def test_offsets_reach_the_scan(spark, odd):
     (alert_store.alert_document_sink, ["documents"]),
     (sales_store.sales_staging_load, ["appended", "quarantine"]),
     (sales_store.sales_incremental_extract, ["sales_topic"]),
+    (sales_store.sales_extract_polls, ["sales_topic"]),
+    (sales_store.raw_sales_archive, []),
+    (sensors.telemetry_archive, []),
+    (alert_store.alert_docs_dedup, []),
+    (sales_summary.sales_replica_upsert, []),
 ])
 def test_running_twice_changes_nothing(spark, odd, tmp_path, job, outputs):
     folder = str(tmp_path / "out")
@@ -55,6 +61,27 @@ def test_alerting_delivers_topic_documents_and_rejects(spark, odd, tmp_path):
     assert outlet.read("rejects").count() == refused > 0
 
 
+def test_a_replica_merged_in_steps_equals_one_merge(spark, odd, tmp_path):
+    messages = read_table(spark, odd, "sales_messages")
+    cut = messages.agg(F.expr("percentile(offset, 0.6)")).first()[0]
+    for i, part in enumerate((messages.where(F.col("offset") <= cut), messages)):
+        part.write.parquet(str(tmp_path / f"step{i}" / "sales_messages.parquet"))
+        merged = sales_summary.sales_replica_upsert(spark, str(tmp_path / f"step{i}"), folder=str(tmp_path / "replica"))
+    assert sorted_rows(merged.collect()) == sorted_rows(sales_summary.sales_replica_upsert(spark, odd).collect())
+
+
+def test_an_overlapping_stretch_is_archived_once(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "raw_sales")
+    middle = raw.agg(F.expr("percentile(offset, 0.5)")).first()[0]
+    for condition in (F.col("offset") > middle, F.col("offset") < middle + 50, F.lit(True), F.lit(False)):
+        landed = archive(raw.where(condition), str(tmp_path / "lake"))
+    messages = raw.select("partition", "offset").distinct()
+    assert landed.count() == messages.count()
+    last = spark.read.parquet(str(tmp_path / "lake" / "last_offsets"))
+    last = last.groupBy("partition").agg(F.max("last_offset"))
+    assert sorted_rows(last.collect()) == sorted_rows(messages.groupBy("partition").agg(F.max("offset")).collect())
+
+
 def test_resumed_staging_accounts_for_every_message(spark, odd, tmp_path):
     folder = str(tmp_path / "out")
     rows = sales_store.sales_staging_resume(spark, odd, folder=folder).collect()
