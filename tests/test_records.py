@@ -5,8 +5,10 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from agrostream.functions import records
+from agrostream.plans import frames
 
 
 def schema(**fields):
@@ -80,3 +82,15 @@ def test_damaged_messages(spark):
     assert [got[i] for i in range(len(data))] == [
         "tombstone", "bad_magic", "bad_magic", "corrupt", "unknown_schema", None, "corrupt", "corrupt", "corrupt", "corrupt"]
     assert records.decode_messages(frames.limit(0), {1: layout}, "n int").count() == 0
+
+
+def test_framed_telemetry_becomes_framed_alerts(spark, tmp_path):
+    """A reading that was made up for the test, and one that cannot be decoded."""
+    reading = schema(sensor_id="string", timestamp="long", temperature="float", humidity="float", soil_fertility="float")
+    rows = spark.createDataFrame([(0, 5, "s1", 1000, 20.0, 19.5, 50.0)],
+                                 "partition int, offset long, sensor_id string, timestamp long, temperature float, humidity float, soil_fertility float")
+    framed = records.encode_messages(rows, reading, 1).select("partition", "offset", "value")
+    framed.union(framed.select("partition", F.lit(6), F.lit(b"x"))).write.parquet(str(tmp_path / "telemetry_frames.parquet"))
+    got = frames.telemetry_to_alert_messages(spark, str(tmp_path)).collect()
+    assert [(r.offset, r.alert_type, bytes(r.key), bytes(r.value).hex().upper()) for r in got] == [(5, "LOW_HUMIDITY", b"s1", (
+        "000000002A047331184C4F575F48554D4944495459D00F3A48756D6564616420696E666572696F7220616C203230253A2031392E35"))]
