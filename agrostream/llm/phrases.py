@@ -133,10 +133,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     totals = counts.where(F.size("words") == 0).select("lang", F.col("n").alias("total"))
     candidates = phrases.where(F.size("words") > 1).withColumnRenamed("n", "a")
 
-    cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
+    cuts = candidates.join(totals, "lang").withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
     cuts = cuts.withColumns({"first": F.slice("words", F.lit(1), F.col("k")), "rest": F.slice("words", F.col("k") + 1, F.size("words") - F.col("k"))})
     part = lambda name, n: phrases.select("lang", F.col("words").alias(name), F.col("n").alias(n))
-    cuts = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"]).join(totals, "lang")
+    cuts = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"])
     cuts = cuts.withColumn("score", score(F.col("a"), F.col("total"), F.col("l"), F.col("r")))
     lowest = cuts.groupBy("lang", "words").agg(F.min(F.struct("score", "k", "l", "r", "a", "total")).alias("cut"))
 
