@@ -2,13 +2,18 @@
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from agrostream.functions import records
-from agrostream.plans import frames
+from agrostream.functions.decimals import decimal_from_bytes
+from agrostream.plans import frames, sales_summary
+from agrostream.sources.tables import read_table
+
+from util import sorted_rows
 
 
 def schema(**fields):
@@ -94,3 +99,13 @@ def test_framed_telemetry_becomes_framed_alerts(spark, tmp_path):
     got = frames.telemetry_to_alert_messages(spark, str(tmp_path)).collect()
     assert [(r.offset, r.alert_type, bytes(r.key), bytes(r.value).hex().upper()) for r in got] == [(5, "LOW_HUMIDITY", b"s1", (
         "000000002A047331184C4F575F48554D4944495459D00F3A48756D6564616420696E666572696F7220616C203230253A2031392E35"))]
+
+
+def test_the_summary_of_a_framed_topic(spark, data_dir):
+    """Prices come back as doubles, whose totals are exact all the same."""
+    messages = read_table(spark, os.path.join(data_dir, "odd"), "sales_messages")
+    sale = schema(source="string", timestamp=MILLIS, price=["null", CENTS], quantity="int", category="string", transaction_id="string")
+    rows = messages.withColumn("price", decimal_from_bytes("price")).withColumn("source", F.lit("x"))
+    topic = records.encode_messages(rows, sale, 60).select("partition", "offset", "publish_ts", "value")
+    got = sales_summary.summarize(frames.decode_sales(topic, {60: sale}))
+    assert sorted_rows(got.collect()) == sorted_rows(sales_summary.summarize(messages).collect())
