@@ -101,11 +101,18 @@ def phrase_counts(texts: DataFrame, longest: int = 5, least: int = 100) -> DataF
     A row without words has the number of all word occurrences of its language. ``texts``
     has the columns ``lang`` and ``text``, neither of them null.
     """
-    columns = [f"w{k + 1}" for k in range(longest)]
-    sums = count_windows(texts, longest, least).rollup("lang", *columns).agg(F.sum("n").alias("n"))
-    # The rollup leaves null in columns that it summed over; padding is an empty text.
-    phrases = sums.where("lang is not null").select("lang", F.array_compact(F.array(*columns)).alias("words"), "n")
-    return phrases.where(~F.array_contains("words", "") & ((F.col("n") >= least) | (F.size("words") == 0)))
+    windows = count_windows(texts, longest, least)
+
+    def sums(some: DataFrame, n_columns: int) -> DataFrame:
+        columns = [f"w{k + 1}" for k in range(n_columns)]
+        # The rollup leaves null in columns that it summed over; padding is an empty text.
+        found = some.rollup("lang", *columns).agg(F.sum("n").alias("n")).where("lang is not null")
+        return found.select("lang", F.array_compact(F.array(*columns)).alias("words"), "n").where(~F.array_contains("words", ""))
+
+    # Most windows are a single word. Their padding is not rolled up, as it would make a row for each length.
+    longer = sums(windows.where("w2 <> ''"), longest).where((F.size("words") < 2) | (F.col("n") >= least))
+    both = sums(windows.where("w2 = ''"), 1).union(longer).groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    return both.where((F.col("n") >= least) | (F.size("words") == 0))
 
 
 def score(together: Column, total: Column, left: Column, right: Column) -> Column:
