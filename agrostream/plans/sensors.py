@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.timeutil import (MS_PER_HOUR, epoch_ms, floor_to, utc_date_of_ms, utc_hour)
 from ..operators import alerts as al
 from ..operators import telemetry as tm
+from ..operators.cooldown import after_pause
 from ..operators.ordered import previous_value, running_max
 from ..config import fresh_dir
 from ..operators.lake import archive
@@ -127,6 +128,13 @@ def alert_episodes(spark: SparkSession, base: str, quiet_ms: int = 900_000,
              .agg(F.max("timestamp").alias("episode_end"), F.sum("n").alias("n_alerts")))
 
 
+def alert_cooldown_suppression(spark: SparkSession, base: str, pause_ms: int = 600_000) -> DataFrame:
+    """Alerts without repetitions: per sensor and type, one at least ``pause_ms`` after the last one kept."""
+    alerts = _alerts_without_text(spark, base)
+    kept = after_pause(alerts, ["sensor_id", "alert_type"], "timestamp", ["partition", "offset"], pause_ms)
+    return kept.select("partition", "offset", "alert_type", "sensor_id", "timestamp")
+
+
 def telemetry_lag_by_hour(spark: SparkSession, base: str, late_ms: int = 60_000) -> DataFrame:
     """Per hour of message time: messages, and how many have no reading time, arrive
     more than ``late_ms`` after it, or arrive before it."""
