@@ -2,8 +2,8 @@
 
 An item that occurs with at most ``k`` edits leaves one of ``k + 1`` pieces of it intact.
 So each item is split into that many pieces, one automaton finds all exact piece hits in
-a document, and Myers' bit-parallel distance checks the surroundings of each hit. Short
-items must occur exactly, as whole words.
+a document, and Myers' bit-parallel distance checks the surroundings of each hit. Items
+too short for a single edit must occur as whole words.
 """
 
 from __future__ import annotations
@@ -72,14 +72,13 @@ def whole_words(text: str, start: int, end: int) -> bool:
 
 
 class Finder:
-    """Finds the items of one block in texts; those under ``min_chars`` only as whole words without edits."""
+    """Finds the items of one block in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
-        self.min_chars = min_chars
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.items = []
         hits: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            errors = edit_budget(len(text), error_rate) if len(text) >= min_chars else 0
+            errors = edit_budget(len(text), error_rate)
             for at, piece in pieces(text, errors):
                 hits.setdefault(piece, []).append((len(self.items), at + len(piece)))
             self.items.append((item_id, text, errors, letter_masks(text)))
@@ -98,7 +97,7 @@ class Finder:
         found = []
         for item, places in starts.items():
             item_id, wanted, errors, masks = self.items[item]
-            if len(wanted) < self.min_chars:
+            if not errors:
                 ends = [start + len(wanted) for start in places if whole_words(text, start, start + len(wanted))]
                 if ends:
                     found.append((item_id, 0, min(ends)))
@@ -120,32 +119,32 @@ class Finder:
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", error_rate: float = 0.05,
-               min_chars: int = 40, block_chars: int = 8_000_000) -> DataFrame:
+               block_chars: int = 8_000_000) -> DataFrame:
     """``(id_col, item_id_col, distance, end)`` for every row of ``docs`` and item that it holds.
 
     ``distance`` counts the edits between the normalised item and its best match, at most
     ``error_rate`` of the item's length; ``end`` is where the match ends in the normalised text.
 
     The items are searched in blocks of about ``block_chars`` characters, one pass over
-    ``docs`` for each, so that no task ever holds more. Items shorter than ``min_chars``
-    normalised characters match only without edits and as whole words, since a few edits turn
-    them into other phrases. Null and empty items match nothing.
+    ``docs`` for each, so that no task ever holds more. Items whose length allows no edit
+    match as whole words only, since most of them are also parts of other words. Null and empty
+    items match nothing.
     Repeated items and rows each give their own results; null and empty texts hold no item.
     """
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (items, item_id_col))]
     result = None
-    for finder in _blocks(items, item_id_col, item_text_col, error_rate, min_chars, block_chars):
+    for finder in _blocks(items, item_id_col, item_text_col, error_rate, block_chars):
         found = _search_block(narrow, finder, *kinds)
         result = found if result is None else result.union(found)
     return result.toDF(id_col, item_id_col, "distance", "end")
 
 
 def drop_holders(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
-                 item_text_col: str = "text", error_rate: float = 0.05, min_chars: int = 40,
+                 item_text_col: str = "text", error_rate: float = 0.05,
                  block_chars: int = 8_000_000) -> DataFrame:
     """The rows of ``docs`` that hold none of ``items``, unchanged; see :func:`find_items`."""
-    for finder in _blocks(items, item_id_col, item_text_col, error_rate, min_chars, block_chars):
+    for finder in _blocks(items, item_id_col, item_text_col, error_rate, block_chars):
         docs = filter_texts(docs, text_col, lambda texts, f=finder: [not f().search(normalise(t.decode("utf-8", "replace"))) for t in texts])
     return docs
 
@@ -153,23 +152,23 @@ def drop_holders(docs: DataFrame, items: DataFrame, text_col: str = "text", item
 class _Block:
     """The items of one block, sent to each worker once; its finder is built there on first use."""
 
-    def __init__(self, spark: SparkSession, texts: list[tuple[int, str]], error_rate: float, min_chars: int):
-        self.texts, self.error_rate, self.min_chars = spark.sparkContext.broadcast(texts), error_rate, min_chars
+    def __init__(self, spark: SparkSession, texts: list[tuple[int, str]], error_rate: float):
+        self.texts, self.error_rate = spark.sparkContext.broadcast(texts), error_rate
 
     def __call__(self) -> Finder:
         if "finder" not in self.__dict__:
-            self.finder = Finder(self.texts.value, self.error_rate, self.min_chars)
+            self.finder = Finder(self.texts.value, self.error_rate)
         return self.finder
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str, error_rate: float, min_chars: int, block_chars: int) -> Iterator[_Block]:
+def _blocks(items: DataFrame, id_col: str, text_col: str, error_rate: float, block_chars: int) -> Iterator[_Block]:
     """``items`` in blocks of about ``block_chars`` characters; one empty block if there are none."""
     wanted = items.select(F.col(id_col).alias("item"), F.col(text_col).alias("text")).where("text is not null")
     blocks = (wanted.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     for block in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         texts = [(r["item"], t) for r in rows if (t := normalise(r["text"]))]
-        yield _Block(items.sparkSession, texts, error_rate, min_chars)
+        yield _Block(items.sparkSession, texts, error_rate)
 
 
 def _search_block(narrow: DataFrame, finder: _Block, id_kind: str, item_kind: str) -> DataFrame:

@@ -41,12 +41,12 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
-    """How toxic each document is, with its strongest toxic passage."""
+    """How toxic each document is, with every significant toxic passage."""
     docs = read_table(spark, base, "documents")
     model = toxicity_model(docs, read_table(spark, base, "labels"))
     found = toxicity.score_texts(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
-                        "segments", "first_word", "last_word")
+                        "passages")
 
 
 def token_digests(spark: SparkSession, base: str) -> DataFrame:

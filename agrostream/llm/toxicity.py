@@ -90,33 +90,38 @@ def maximal_segments(positions: list[int], scores: list[float], gap: float = BAC
     return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
-def expected_by_chance(segments: list[float], n_words: int, decay: float, scale: float) -> float:
-    """How many clean texts in one are expected to hold segments at least as strong.
-
-    Takes the best of the ``r`` strongest segments together, for every ``r``: with scores
-    normalised to ``decay * score - ln(scale * n_words)``, their sum ``t`` is reached by
-    chance with probability near ``exp(-t) * t**(r-1) / (r! * (r-1)!)``.
+def expected_by_chance(scores: list[float], n_words: int, model: Model) -> tuple[float, int]:
+    """How many clean texts in one are expected to hold such segments, and how many of them are significant.
+
+    ``scores`` are those of all segments, the strongest first. For every ``r``, the ``r``
+    strongest are taken together: with scores normalised to ``decay * score - ln(scale * n_words)``,
+    their sum ``t`` is reached by chance with probability near ``exp(-t) * t**(r-1) / (r! * (r-1)!)``.
+    The least of these counts. Significant are the segments that give it, if it is accepted, and
+    those that would be accepted alone.
     """
-    best, total = 0.0, 0.0
-    size = math.log(max(scale * n_words, 1e-9))
-    for r, score in enumerate(sorted(segments, reverse=True)[:50], 1):
-        total += decay * score - size
+    best, together, alone, total = 0.0, 0, 0, 0.0
+    size, accepted = math.log(max(model.scale * n_words, 1e-9)), math.log(model.accepted)
+    for r, score in enumerate(scores, 1):
+        value = model.decay * score - size
+        alone += -value <= accepted
+        total += value
         if total > 0:
-            best = min(best, -total + (r - 1) * math.log(total) - math.lgamma(r + 1) - math.lgamma(r))
-    return math.exp(max(best, -700.0))
+            chance = -total + (r - 1) * math.log(total) - math.lgamma(r + 1) - math.lgamma(r)
+            if chance < best:
+                best, together = chance, r
+    return math.exp(max(best, -700.0)), max(alone, together if best <= accepted else 0)
 
 
-def assess(text: bytes, word_scores: dict, model: Model) -> tuple[float, int, int, int, float]:
-    """Score, number of toxic segments, and first word, last word and score of the strongest."""
+def assess(text: bytes, word_scores: dict, model: Model) -> tuple[float, list[tuple[int, int, float]]]:
+    """Score of a text, and ``(first word, last word, score)`` of every significant passage in text order."""
     words = text.split()
     values = np.fromiter(map(word_scores.__getitem__, words), np.float64, len(words))
     at = np.nonzero(values)[0]
     if not len(at):
-        return 0.0, 0, -1, -1, 0.0
-    segments = maximal_segments(at.tolist(), values[at].tolist())
-    chance = expected_by_chance([s for *_, s in segments], len(words), model.decay, model.scale)
-    first, last, top = max(segments, key=lambda s: (s[2], -s[0]))
-    return 1.0 / (1.0 + chance / model.accepted), len(segments), first, last, top
+        return 0.0, []
+    segments = sorted(maximal_segments(at.tolist(), values[at].tolist()), key=lambda s: (-s[2], s[0]))
+    chance, significant = expected_by_chance([s for *_, s in segments], len(words), model)
+    return 1.0 / (1.0 + chance / model.accepted), sorted(segments[:significant])
 
 
 def _counts(sample: DataFrame) -> DataFrame:
@@ -160,12 +165,12 @@ def _sample(texts: DataFrame, text_col: str, label_col: str, max_rows: int) -> D
 
 
 def fit(texts: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000,
-        max_units: int = 20_000, least_odds: float = 2.5, least_texts: int = 3, prior: float = 10.0) -> Model:
+        least_odds: float = 2.5, least_texts: int = 3, prior: float = 10.0) -> Model:
     """Learn from labelled texts; 1 marks toxic ones. Rows with another label or none are left out.
 
-    Training takes at most ``max_rows`` rows, chosen by a hash of their text, and the model
-    holds at most ``max_units`` units, the most certain first. Both bound what reaches the
-    driver. Units count if their log-odds exceed ``least_odds`` by a standard error. A
+    Training takes at most ``max_rows`` rows, chosen by a hash of their text. The model holds
+    every unit of them that ``least_texts`` toxic texts share and whose log-odds exceed
+    ``least_odds`` by a standard error, so the sample bounds what reaches the driver. A
     quarter of the sample only calibrates the scores. Without toxic or without clean texts
     the model is empty and scores 0.
     """
@@ -184,7 +189,6 @@ def fit(texts: DataFrame, text_col: str = "text", label_col: str = "toxic", max_
         _counts(training).where(F.col("toxic") >= least_texts)
         .withColumn("odds", odds).withColumn("certain", F.col("odds") - F.sqrt(1 / a + 1 / b))
         .where(F.col("certain") >= least_odds)
-        .orderBy(F.desc("certain"), "unit").limit(max_units)
     )
     return _calibrate(sample.where("calibrates"), Model({r["unit"]: r["odds"] for r in telling.collect()}))
 
@@ -231,24 +235,25 @@ def _calibrate(sample: DataFrame, model: Model) -> Model:
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, score, segments, first_word, last_word, segment_score)`` for every row.
+    """``(id_col, score, passages)`` for every row.
 
-    ``score`` is 0 to 1 and at least 0.5 for toxic texts. The words are those of the
-    strongest segment, counted from 0 between white space. Texts without a telling word,
-    null and empty ones too, score 0 and have no segment (positions -1).
+    ``score`` is 0 to 1 and at least 0.5 for toxic texts. ``passages`` holds every significant
+    passage in text order: its first and last word, counted from 0 between white space, and its
+    summed log-odds. Texts without a telling word, null and empty ones too, score 0 and have none.
+    Repeated rows each get their own result; of equally strong passages the first counts first.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    passage = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("log_odds", pa.float64())])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = _Scores(model)
         found = [assess(t, words, model) for t in text_bytes(batch.column("text"))]
-        columns = list(zip(*found))
-        types = (pa.float64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
-        names = ["id", "score", "segments", "first_word", "last_word", "segment_score"]
-        return pa.record_batch([batch.column("id"), *[pa.array(c, t) for c, t in zip(columns, types)]], names)
+        passages = [[dict(zip(("first_word", "last_word", "log_odds"), p)) for p in spans] for _, spans in found]
+        return pa.record_batch([batch.column("id"), pa.array([score for score, _ in found], pa.float64()),
+                                pa.array(passages, pa.list_(passage))], ["id", "score", "passages"])
 
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {kind}, score double, segments long, first_word long, last_word long, segment_score double"
+    schema = f"id {kind}, score double, passages array<struct<first_word: long, last_word: long, log_odds: double>>"
     return map_texts(narrow, "text", schema, run).withColumnRenamed("id", id_col)
 
 

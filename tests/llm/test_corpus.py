@@ -129,17 +129,38 @@ def test_short_items_are_found_as_whole_words(spark):
     assert {r.doc_id for r in decontaminate.drop_holders(docs, items.where("item_id = 1")).collect()} == {2, 3, 4}
 
 
+def least_distance(item, text):
+    """Edits between ``item`` and the part of ``text`` most like it, by a full table."""
+    row = [0] * (len(text) + 1)  # a match may begin anywhere
+    for i, c in enumerate(item, 1):
+        new = [i]
+        for j, d in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (c != d)))
+        row = new
+    return min(row)
+
+
 def test_bit_parallel_distance():
     rng = random.Random(4)
     for _ in range(300):
         item, text = ("".join(rng.choices("ab", k=rng.randrange(1, 9))) for _ in range(2))
-        row = [0] * (len(text) + 1)  # a match may begin anywhere
-        for i, c in enumerate(item, 1):
-            new = [i]
-            for j, d in enumerate(text, 1):
-                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (c != d)))
-            row = new
-        assert decontaminate.best_match(decontaminate.letter_masks(item), len(item), text)[0] == min(row)
+        assert decontaminate.best_match(decontaminate.letter_masks(item), len(item), text)[0] == least_distance(item, text)
+
+
+def test_found_items_are_those_of_a_full_search():
+    rng = random.Random(14)
+    items = [(i, decontaminate.normalise("".join(rng.choices("abc ", k=n))) or "a") for i, n in enumerate([3, 8, 19, 22, 24, 28, 39, 45, 50, 64, 90])]
+    finder, hits = decontaminate.Finder(items, 0.05), 0
+    for _ in range(150):
+        text = list("".join(rng.choices("abc ", k=20)) + " " + rng.choice(items)[1] + " " + "".join(rng.choices("abc ", k=20)))
+        for _ in range(rng.randrange(5)):
+            text[rng.randrange(len(text))] = rng.choice(["", "a", "bc", " "])
+        text = decontaminate.normalise("".join(text))
+        expected = {(i, least_distance(item, text)) for i, item in items if len(item) >= 20 and least_distance(item, text) <= len(item) // 20}
+        expected |= {(i, 0) for i, item in items if len(item) < 20 and f" {item} " in f" {text} "}
+        assert {(i, distance) for i, distance, _ in finder.search(text)} == expected
+        hits += len(expected)
+    assert hits > 100
 
 
 def test_main_text():
@@ -271,6 +292,36 @@ def test_toxic_texts_are_told_apart(spark):
     assert sum((got[i] >= 0.5) == toxic for i, _, toxic in rows[600:]) >= 0.97 * 300
 
 
+def test_every_significant_passage_is_returned(spark):
+    model = toxicity.Model({"grubblefink$": 6.0, "meh$": 1.0}, accepted=0.01)
+    calm = ["calm"] * 100
+    insult = ["grubblefink", "you", "grubblefink!"]
+    texts = [" ".join(calm + insult + calm + ["meh"] + calm + insult), " ".join(calm + ["meh"]), None, " ".join((calm + insult) * 80)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.score >= 0.5, [tuple(p) for p in r.passages]) for r in toxicity.score_texts(table, model).collect()}
+    assert got[0] == (True, [(100, 102, 11.5), (304, 306, 11.5)])
+    assert got[1] == got[2] == (False, [])
+    assert got[3] == (True, [(103 * i + 100, 103 * i + 102, 11.5) for i in range(80)])
+
+
+def test_segments_equal_repeated_search_for_the_best():
+    rng = random.Random(15)
+
+    def best_first(values, start):
+        """The strongest part of ``values``, then those before and after it in the same way."""
+        parts = [(sum(values[a:b]), a, b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)]
+        total, a, b = max(parts, default=(0, 0, 0))
+        if total <= 0:
+            return []
+        return best_first(values[:a], start) + [(start + a, start + b - 1)] + best_first(values[b:], start + b)
+
+    for _ in range(200):
+        values = [rng.choice([0, 0, rng.uniform(0.1, 2)]) for _ in range(rng.randrange(1, 16))]
+        at = [i for i, v in enumerate(values) if v]
+        found = toxicity.maximal_segments(at, [values[i] for i in at])
+        assert [(a, b) for a, b, _ in found] == best_first([v or toxicity.BACKGROUND for v in values], 0)
+
+
 def test_segments_are_maximal():
     assert toxicity.maximal_segments([0, 1, 10], [2.0, 3.0, 1.0]) == [(0, 1, 5.0), (10, 10, 1.0)]
     assert toxicity.maximal_segments([0, 2], [2.0, 3.0]) == [(0, 2, 4.5)]
