@@ -3,7 +3,7 @@
 Every window of a fixed number of words is a suffix of its document cut to that length.
 Suffixes that begin with the same words share a path in the suffix tree, and a node at
 the full length with leaves in several documents is a repeat. Nodes are told apart by
-64-bit hashes of their path.
+128-bit hashes of their words.
 
 Most suffixes are unique, so they are ruled out early. Of the short word runs within a
 window, the one with the smallest hash is its anchor. Equal windows have equal anchors,
@@ -46,6 +46,12 @@ def path_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return path ^ path >> np.uint64(29)
 
 
+def node_hashes(words: list[bytes], starts: np.ndarray, length: int) -> np.ndarray:
+    """Two 64-bit numbers for each window of ``length`` words that begins at one of ``starts``."""
+    found = (xxhash.xxh3_128_digest(b" ".join(words[i: i + length])) for i in starts.tolist())
+    return np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
+
+
 def anchors(hashes: np.ndarray, length: int) -> np.ndarray:
     """The anchor of each window of ``length`` words."""
     short = path_hashes(hashes, min(ANCHOR_WORDS, length))
@@ -87,7 +93,9 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     per_doc = map_texts(known, "text", f"id {kind}, anchors array<long>", find_anchors)
     placed = per_doc.select("id", F.explode("anchors").alias("anchor"))
-    several = placed.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("anchor")
+    # What is joined to many rows of one key is written first, so that Spark can split that key.
+    several = materialise(placed.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                          .where("first < last").select("anchor"), "anchors")
 
     # The first of equal texts has all their windows, so the others lose every word and prove nothing.
     texts = known.where("text is not null").select("id", *hash128(F.col("text"), "text1", "text2"))
@@ -99,17 +107,18 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def find_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         starts, nodes = [], []
         for text, wanted in zip(text_bytes(batch.column("text")), batch.column("shared")):
-            hashes = word_hashes(text.split())
-            at = np.nonzero(np.isin(anchors(hashes, length), wanted.values.to_numpy()))[0]
+            words = text.split()
+            at = np.nonzero(np.isin(anchors(word_hashes(words), length), wanted.values.to_numpy()))[0]
             starts.append(at.astype(np.int32))
-            nodes.append(path_hashes(hashes, length)[at].view(np.int64))
-        return pa.record_batch([batch.column("id"), pa.array(starts, pa.list_(pa.int32())), pa.array(nodes, pa.list_(pa.int64()))], ["id", "starts", "nodes"])
-
-    windows = map_texts(known.join(shared, "id"), "text", f"id {kind}, starts array<int>, nodes array<long>", find_windows)
-    leaves = materialise(windows, "windows").select("id", F.explode(F.arrays_zip("starts", "nodes")).alias("w")).select(
-        "id", F.col("w.starts").alias("start"), F.col("w.nodes").alias("node"))
-    nodes = leaves.groupBy("node").agg(F.min("id").alias("first"))
-    repeats = leaves.join(nodes, "node").where("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))
+            nodes.append(node_hashes(words, at, length))
+        halves = [pa.array([n[:, i] for n in nodes], pa.list_(pa.int64())) for i in (0, 1)]
+        return pa.record_batch([batch.column("id"), pa.array(starts, pa.list_(pa.int32())), *halves], ["id", "start", "node1", "node2"])
+
+    windows = map_texts(known.join(shared, "id"), "text", f"id {kind}, start array<int>, node1 array<long>, node2 array<long>", find_windows)
+    leaves = materialise(windows, "windows").select("id", F.inline(F.arrays_zip("start", "node1", "node2")))
+    nodes = materialise(leaves.groupBy("node1", "node2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                        .where("first < last").drop("last"), "nodes")
+    repeats = leaves.join(nodes, ["node1", "node2"]).where("id > first").groupBy("id").agg(F.collect_set("start").alias("starts"))
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         total, removed, kept, digests = [], [], [], []
