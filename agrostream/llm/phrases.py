@@ -15,19 +15,23 @@ to others.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrostream.llm.tables import map_texts, materialise, text_bytes
+from agrostream.llm.tables import map_texts, materialise, slices, text_bytes
 from agrostream.llm.words import Words, split_words
 
 #: Signs that no phrase goes across, besides line ends.
 PIECE_ENDS = b".,;:!?"
 #: Bits of the hash that pairs are counted by. The table of frequent hashes takes 2**23 bytes.
 PAIR_BITS = 26
+#: Neighbouring hashes whose counts are handed on together.
+PAIR_BLOCK = 1 << 16
 #: Text that is worked on at once. Its words take many times as much memory.
 SLICE_BYTES = 4 << 20
 _TO_PIECES = bytes.maketrans(bytes(range(65, 91)) + PIECE_ENDS + b"\x0b\x0c\r", bytes(range(97, 123)) + b"\n" * (len(PIECE_ENDS) + 3))
@@ -56,24 +60,46 @@ def pair_hashes(words: Words, langs: np.ndarray, names: pa.Array) -> np.ndarray:
 
 
 def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each pair hash: whether pairs with this hash occur ``least`` times or more."""
+    """A packed bit for each pair hash: whether pairs with this hash occur ``least`` times or more.
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, langs, names = piece_words(batch)
-        found, n = np.unique(pair_hashes(words, langs, names)[~words.ends], return_counts=True)
-        return pa.record_batch([pa.array(found.astype(np.int32)), pa.array(n)], ["pair", "n"])
-
-    counted = map_texts(texts, "text", "pair int, n long", count, SLICE_BYTES).groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    # One row for 64 hashes, so at most 2 ** (PAIR_BITS - 6) rows come to the driver.
-    bits = counted.groupBy(F.shiftright("pair", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, pair % 64)")).alias("bits")).toArrow()
-    table = np.zeros(1 << PAIR_BITS - 6, np.int64)
-    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return np.unpackbits(table.view(np.uint8), bitorder="little")
+    Counts stop at ``least``, so that a byte holds each. A task counts all its texts in one array and hands on
+    compressed blocks of it, which take far less room than a row for each hash.
+    """
+    kind = np.min_scalar_type(2 * least)
+    block_bytes = PAIR_BLOCK * kind.itemsize
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << PAIR_BITS, kind)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            words, langs, names = piece_words(batch)
+            found, n = np.unique(pair_hashes(words, langs, names)[~words.ends], return_counts=True)
+            counts[found] = np.minimum(counts[found] + n, least)
+        blocks = counts.reshape(-1, PAIR_BLOCK)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        packed = [pa.compress(pa.py_buffer(blocks[at]), "zstd", asbytes=True) for at in filled]
+        yield pa.record_batch([pa.array(filled.astype(np.int32)), pa.array(packed, pa.binary())], ["block", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for at, packed in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                counts = np.frombuffer(pa.decompress(packed, block_bytes, "zstd", asbytes=True), kind)
+                sums[at] = np.minimum(sums[at] + counts, kind.type(least)) if at in sums else counts
+        bits = [np.packbits(counts >= least).tobytes() for counts in sums.values()]
+        yield pa.record_batch([pa.array(sums, pa.int32()), pa.array(bits, pa.binary())], ["block", "bits"])
+
+    counted = texts.mapInArrow(count, "block int, counts binary").repartition("block")
+    # The driver gets one bit for each hash at most, whatever the size of the texts.
+    found = counted.mapInArrow(add_up, "block int, bits binary").toArrow()
+    table = np.zeros((1 << PAIR_BITS) // 8, np.uint8).reshape(-1, PAIR_BLOCK // 8)
+    for at, bits in zip(found["block"].to_pylist(), found["bits"].to_pylist()):
+        table[at] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
 
 
 def count_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """How often each window occurs in a part of the texts: ``lang``, ``w1``, ``w2`` and so on, ``n``."""
-    table = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent_pairs(texts, least)))
+    table = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
     columns = [f"w{k + 1}" for k in range(longest)]
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
