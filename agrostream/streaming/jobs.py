@@ -31,7 +31,7 @@ from ..sources.topic import publish
 from . import state
 from .polls import EPOCH, poll_times
 from .runner import run_batches, table_stream, topic_stream
-from .windowed import WindowedSpec, final_rows, process_batch
+from .windowed import WindowedSpec, WindowedTotals
 
 ALERT_COLUMNS = ["partition", "offset", "sensor_id", "alert_type", "timestamp", "details"]
 
@@ -69,16 +69,23 @@ def summary_spec() -> WindowedSpec:
 
 
 def run_sales_summary(stream: DataFrame, out: str, available_now: bool = True):
+    totals = WindowedTotals(stream.sparkSession, out, summary_spec())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(ss.prepare(batch), batch_id, out, summary_spec())
+        totals.process(ss.prepare(batch), batch_id)
     return run_batches(stream, handle, os.path.join(out, "checkpoint"), available_now)
 
 
+def summaries(spark: SparkSession, out: str) -> DataFrame:
+    """The totals that :func:`run_sales_summary` has reached below ``out``. Call it anew for newer ones."""
+    return WindowedTotals(spark, out, summary_spec()).final_rows().select(*ss.SUMMARY_COLUMNS)
+
+
 def sales_summary_stream(spark: SparkSession, base: str) -> DataFrame:
     """The summary run continuously; the last cumulative update per category and window."""
     out = fresh_dir(spark, "sales_summary_stream")
     run_sales_summary(table_stream(spark, base, "sales_messages", schemas.SALES_MESSAGES), out)
-    return final_rows(spark, out, ["category"]).select(*ss.SUMMARY_COLUMNS)
+    return summaries(spark, out)
 
 
 def summary_window_eviction_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +105,7 @@ def summary_window_eviction_stream(spark: SparkSession, base: str) -> DataFrame:
     def run(piece: DataFrame) -> DataFrame:
         piece.write.mode("append").parquet(topic)
         run_sales_summary(topic_stream(spark, topic, schemas.SALES_MESSAGES), out)
-        return final_rows(spark, out, ["category"])
+        return summaries(spark, out)
 
     at_stop = run(messages.where(~later)).select("category", "window_start", F.col("total_quantity").alias("quantity_at_stop"))
     final = run(messages.where(later))
@@ -183,8 +190,10 @@ def plausible_readings(readings: DataFrame) -> DataFrame:
 
 
 def run_minute_averages(stream: DataFrame, out: str, available_now: bool = True):
+    totals = WindowedTotals(stream.sparkSession, out, average_spec())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(plausible_readings(batch), batch_id, out, average_spec())
+        totals.process(plausible_readings(batch), batch_id)
     return run_batches(stream, handle, os.path.join(out, "checkpoint"), available_now)
 
 
@@ -193,7 +202,7 @@ def sensor_minute_averages_stream(spark: SparkSession, base: str) -> DataFrame:
     one-minute grace period; the last update per sensor and window."""
     out = fresh_dir(spark, "sensor_minute_averages_stream")
     run_minute_averages(table_stream(spark, base, "sensor_readings", schemas.SENSOR_READINGS), out)
-    return final_rows(spark, out, ["sensor_id"]).select(
+    return WindowedTotals(spark, out, average_spec()).final_rows().select(
         "sensor_id", "window_start", "window_end", "n_readings", "avg_temperature")
 
 

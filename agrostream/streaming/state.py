@@ -60,3 +60,9 @@ def read_all(spark: SparkSession, root: str) -> DataFrame | None:
         if nothing_there(error):
             return None
         raise
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the running job has written itself."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

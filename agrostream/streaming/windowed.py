@@ -3,10 +3,11 @@
 Spark's watermark moves between micro-batches, so it keeps some messages a
 per-message rule drops. Here each micro-batch applies the rule exactly: stream time
 is carried per log partition from the previous batch and continued inside the
-batch in offset order (see ``operators.windows.mark_late``). The per-window totals
-of windows that can still change are kept as state; every batch emits the new
-cumulative row of each window it touched, and the last row per window is the
-answer. Windows closed in every partition are evicted from the state.
+batch in offset order (see ``operators.windows.mark_late``). Every batch emits the new
+cumulative row of each window it touched, and the last row per window is the answer.
+These rows are also the state: a batch looks up the windows of its own span of time, so a
+partition that is first read later can still add to a window that others have closed.
+Batches are merged as they add up (see ``merged``).
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.windows import GRACE_MS, WINDOW_MS, mark_late
-from . import state
+from .merged import MergedRows
 
 
 @dataclass
@@ -35,81 +36,37 @@ class WindowedSpec:
     grace_ms: int = GRACE_MS
 
 
-def _stream_time_schema() -> T.StructType:
-    return T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("stream_time", T.LongType())])
-
-
-def _totals_schema(spec: WindowedSpec) -> T.StructType:
-    fields = [T.StructField(k, spec.key_types.get(k, T.StringType())) for k in spec.keys]
-    fields += [T.StructField("window_start", T.LongType()), T.StructField("window_end", T.LongType())]
-    fields += [T.StructField(c, t) for c, t in spec.sum_types.items()]
-    return T.StructType(fields)
-
-
-def _with_closed(delta: DataFrame, closed_root: str, batch_id: int, group: Sequence[str], spec: WindowedSpec) -> DataFrame:
-    """``delta`` with the totals of windows that were closed before, as ``__closed_*`` columns.
-
-    A window is closed once it is final in every partition read so far. A partition that is
-    first read later can still add to it, so closed totals are kept and looked up here. Only
-    the span of time that the batch touches is read.
-    """
-    closed = state.read_all(delta.sparkSession, closed_root)
-    if closed is None:
-        return delta.withColumns({f"__closed_{c}": F.lit(None).cast(t) for c, t in spec.sum_types.items()})
-    low, high = delta.agg(F.min("window_start"), F.max("window_start")).first()
-    closed = closed.where((F.col(state.BATCH_COL) < batch_id) & F.col("window_start").between(low, high))
-    last = closed.groupBy(*group).agg(*[F.max_by(c, state.BATCH_COL).alias(f"__closed_{c}") for c in spec.sums])
-    return delta.join(last, list(group), "left")
-
-
-def process_batch(batch: DataFrame, batch_id: int, root: str, spec: WindowedSpec) -> None:
-    """Apply one micro-batch (rows with ``partition``, ``offset`` and the clock)."""
-    spark = batch.sparkSession
-    times_root, totals_root, updates_root, closed_root = (
-        os.path.join(root, p) for p in ("stream_time", "totals", "updates", "closed"))
-    prior_times = state.latest_before(spark, times_root, batch_id, _stream_time_schema())
-    prior_totals = state.latest_before(spark, totals_root, batch_id, _totals_schema(spec))
-
-    marked = mark_late(batch, spec.clock_col, spec.window_ms, spec.grace_ms, prior_stream_time=prior_times)
-    marked = marked.persist()
-    group = [*spec.keys, "window_start", "window_end"]
-    delta = (marked.where(~F.col("late")).groupBy(*group)
-             .agg(*[F.sum(v).cast(spec.sum_types[c]).alias(c) for c, v in spec.sums.items()]))
-    delta = _with_closed(delta, closed_root, batch_id, group, spec)
-    if prior_totals is not None:
-        p = prior_totals.select(*group, *[F.col(c).alias(f"__p_{c}") for c in spec.sums])
-        merged = delta.join(p, group, "left")
-        for c in spec.sums:
-            before = F.coalesce(F.col(f"__p_{c}"), F.col(f"__closed_{c}"), F.lit(0))
-            merged = merged.withColumn(c, (F.col(c) + before).cast(spec.sum_types[c])).drop(f"__p_{c}", f"__closed_{c}")
-        untouched = prior_totals.join(delta.select(*group), group, "left_anti")
-        totals = untouched.unionByName(merged)
-    else:
-        merged = delta.drop(*[f"__closed_{c}" for c in spec.sums])
-        totals = merged
-    merged = merged.persist()
-    state.write_version(spec.finalize(merged), updates_root, batch_id)
-
-    times = marked.groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
-    if prior_times is not None:
-        times = times.unionByName(prior_times).groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
-    times = times.persist()
-    horizon = times.agg(F.min("stream_time")).first()[0]
-    if horizon is not None:
-        is_open = F.col("window_end") > F.lit(horizon - spec.grace_ms)
-        state.write_version(totals.where(~is_open).select(*_totals_schema(spec).names), closed_root, batch_id)
-        totals = totals.where(is_open)
-    state.write_version(totals.select(*_totals_schema(spec).names), totals_root, batch_id)
-    state.write_version(times, times_root, batch_id)
-    for d in (marked, merged, times):
-        d.unpersist()
-
-
-def final_rows(spark, root: str, keys: Sequence[str]) -> DataFrame:
-    """The last emitted row per key and window (the answer once the input is read)."""
-    updates = state.read_all(spark, os.path.join(root, "updates"))
-    cols = [c for c in updates.columns if c != state.BATCH_COL]
-    rest = [c for c in cols if c not in (*keys, "window_start")]
-    last = F.max_by(F.struct(*rest), F.col(state.BATCH_COL)).alias("__last")
-    return updates.groupBy(*keys, "window_start").agg(last).select(
-        *keys, "window_start", *[F.col(f"__last.{c}").alias(c) for c in rest])
+class WindowedTotals:
+    """The totals of one stream below ``root``. Use one object for a run of the stream."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: WindowedSpec):
+        self.spec = spec
+        self.group = [*spec.keys, "window_start", "window_end"]
+        fields = [T.StructField(k, spec.key_types.get(k, T.StringType())) for k in spec.keys]
+        fields += [T.StructField(c, T.LongType()) for c in ("window_start", "window_end")]
+        fields += [T.StructField(c, t) for c, t in spec.sum_types.items()]
+        times = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("stream_time", T.LongType())])
+        self.updates = MergedRows(spark, os.path.join(root, "updates"), T.StructType(fields), [*spec.keys, "window_start"])
+        self.times = MergedRows(spark, os.path.join(root, "stream_time"), times, ["partition"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch (rows with ``partition``, ``offset`` and the clock)."""
+        spec = self.spec
+        prior_times = self.times.before(batch_id)
+        marked = mark_late(batch, spec.clock_col, spec.window_ms, spec.grace_ms, prior_stream_time=prior_times).persist()
+        kept = marked.where(~F.col("late"))
+        low, high = kept.agg(F.min("window_start"), F.max("window_start")).first()
+        before = self.updates.before(batch_id, F.col("window_start").between(low, high))
+        added = kept.select(*self.group, *[v.cast(spec.sum_types[c]).alias(c) for c, v in spec.sums.items()])
+        totals = (added.withColumn("touched", F.lit(True)).unionByName(before.withColumn("touched", F.lit(False)))
+                  .groupBy(*self.group).agg(*[F.sum(c).cast(spec.sum_types[c]).alias(c) for c in spec.sums], F.max("touched").alias("touched")))
+        self.updates.add(batch_id, totals.where("touched"))
+
+        # Written last, and for all partitions in each batch: readers take the batches that are in here.
+        times = marked.select("partition", "stream_time").unionByName(prior_times)
+        self.times.add(batch_id, times.groupBy("partition").agg(F.max("stream_time").alias("stream_time")).coalesce(1))
+        marked.unpersist()
+
+    def final_rows(self) -> DataFrame:
+        """The last emitted row per key and window (the answer once the input is read)."""
+        return self.spec.finalize(self.updates.before(self.times.next_batch()))

@@ -12,7 +12,7 @@ from agrostream.plans import sales_store, sales_summary
 from agrostream.sources.delivery import Outlet
 from agrostream.sources.tables import read_table
 from agrostream.streaming import jobs, runner, state
-from agrostream.streaming.windowed import final_rows
+from agrostream.streaming.windowed import WindowedTotals
 
 from util import sorted_rows
 
@@ -54,7 +54,7 @@ def run_in_two_starts(spark, src_rows, schema, run):
 def test_summary_stream_restart(spark, data_dir):
     msgs = read_table(spark, os.path.join(data_dir, "sf0.001"), "sales_messages")
     out = run_in_two_starts(spark, msgs, schemas.SALES_MESSAGES, jobs.run_sales_summary)
-    got = final_rows(spark, out, ["category"]).select(*sales_summary.SUMMARY_COLUMNS)
+    got = jobs.summaries(spark, out)
     assert sorted_rows(got.collect()) == sorted_rows(sales_summary.summarize(msgs).collect())
 
 
@@ -63,7 +63,7 @@ def test_summary_stream_reads_a_second_partition_later(spark, data_dir):
     msgs = read_table(spark, os.path.join(data_dir, "sf0.001"), "sales_messages").withColumn(
         "partition", (F.crc32(F.col("transaction_id").cast("binary")) % 2).cast("int"))
     out = run_in_two_starts(spark, msgs, schemas.SALES_MESSAGES, jobs.run_sales_summary)
-    got = final_rows(spark, out, ["category"]).select(*sales_summary.SUMMARY_COLUMNS)
+    got = jobs.summaries(spark, out)
     assert sorted_rows(got.collect()) == sorted_rows(sales_summary.summarize(msgs).collect())
 
 
@@ -127,3 +127,20 @@ def test_dedup_stream_restart(spark, data_dir):
 def test_table_stream_reads_a_single_file(spark, data_dir):
     s = runner.table_stream(spark, os.path.join(data_dir, "sf0.001"), "sales_messages", schemas.SALES_MESSAGES)
     assert s.isStreaming
+
+
+def test_fifty_batches_leave_few_folders(spark, data_dir, tmp_path):
+    """Batches cut across windows; the folders of merged batches go, and the totals stay those of one batch."""
+    msgs = sales_summary.prepare(read_table(spark, os.path.join(data_dir, "sf0.001"), "sales_messages")).persist()
+    totals = WindowedTotals(spark, str(tmp_path), jobs.summary_spec())
+    low, high = msgs.agg(F.min("offset"), F.max("offset")).first()
+    step = (high - low) // 50 + 1
+    for n in range(50):
+        piece = msgs.where(F.col("offset").between(low + n * step, low + (n + 1) * step - 1)).coalesce(1)
+        totals.process(piece, n)
+        if n in (20, 31):                       # a batch repeated after a failure
+            totals.process(piece, n)
+    whole = sales_summary.summarize(read_table(spark, os.path.join(data_dir, "sf0.001"), "sales_messages"))
+    assert sorted_rows(jobs.summaries(spark, str(tmp_path)).collect()) == sorted_rows(whole.collect())
+    assert len(totals.updates.folders(50)) == 8             # six of eight batches, two of one
+    assert len(os.listdir(tmp_path / "updates")) <= 8 + 2 * 8
