@@ -13,6 +13,7 @@ from ..functions.decimals import decimal_from_bytes
 from ..functions.timeutil import utc_date
 from ..operators import extract as ex
 from ..operators.sales_topic import with_amount, with_clock
+from ..operators.steady_sums import steady_sums
 from ..operators.windows import assign_window, windowed_totals
 from ..sources.delivery import Outlet
 from ..sources.tables import read_table
@@ -48,7 +49,7 @@ def sales_flow_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Sales, quantity and revenue per day and category, as sold and as published.
 
     Copies of a raw message count once, and so do published messages of one stored sale,
-    of which the earliest in log order counts. Both sides meet in one aggregation.
+    of which the earliest in log order counts. Revenue does not depend on the order of rows.
     """
     raw = countable_sales(read_table(spark, base, "raw_sales").dropDuplicates(["partition", "offset"]))
     first = F.min(F.struct("partition", "offset", "publish_ts", "category", "quantity", "value")).alias("m")
@@ -57,15 +58,17 @@ def sales_flow_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     both = raw.select(F.lit("raw").alias("side"), *columns).union(
         published.select(F.lit("published"), *[f"m.{c}" for c in columns]))
 
-    def total(side: str, value: Column | int) -> Column:
-        return F.sum(F.when(F.col("side") == side, value).otherwise(0))
+    sums = steady_sums(both.withColumn("day", utc_date("publish_ts")), ["day", "category", "side"],
+                       F.col("quantity") * F.col("value"), "revenue", {"n": F.lit(1), "quantity": F.col("quantity").cast("long")})
 
-    quantity, revenue = F.col("quantity").cast("long"), F.col("quantity") * F.col("value")
-    return both.groupBy(utc_date("publish_ts").alias("day"), "category").agg(
-        total("raw", 1).alias("n_raw"), total("published", 1).alias("n_published"),
-        total("raw", quantity).alias("raw_quantity"), total("published", quantity).alias("published_quantity"),
-        (total("raw", quantity) - total("published", quantity)).alias("quantity_difference"),
-        total("raw", revenue).alias("raw_revenue"), total("published", revenue).alias("published_revenue"))
+    def total(side: str, column: str) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.col(column)).otherwise(0))
+
+    return sums.groupBy("day", "category").agg(
+        total("raw", "n").alias("n_raw"), total("published", "n").alias("n_published"),
+        total("raw", "quantity").alias("raw_quantity"), total("published", "quantity").alias("published_quantity"),
+        (total("raw", "quantity") - total("published", "quantity")).alias("quantity_difference"),
+        total("raw", "revenue").alias("raw_revenue"), total("published", "revenue").alias("published_revenue"))
 
 
 def sales_summary_messages(spark: SparkSession, base: str) -> DataFrame:

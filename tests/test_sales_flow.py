@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agrostream.functions import avro
 from agrostream.plans import sales_flow, sales_summary
+from agrostream.sources.tables import read_table
 
 from util import duck_rows, sorted_rows
 
@@ -20,6 +21,18 @@ def test_reconciliation_matches_statement(spark, data_dir, folder):
     assert sorted_rows(got.collect()) == sorted_rows(expected)
 
 
+def test_revenue_keeps_its_bits_in_any_order(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.01")
+    results = set()
+    for parts in (1, 13):
+        for name in ("raw_sales", "sales_messages"):
+            table = read_table(spark, base, name)
+            table.repartition(parts, F.rand(parts)).write.parquet(str(tmp_path / str(parts) / f"{name}.parquet"))
+        rows = sales_flow.sales_flow_reconciliation(spark, str(tmp_path / str(parts))).collect()
+        results.add(frozenset((r.day, r.category, r.raw_revenue.hex(), r.published_revenue.hex()) for r in rows))
+    assert len(results) == 1
+
+
 def test_whole_flow_matches_statement(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     expected, columns = duck_rows(base, sales_flow.RAW_SALES_TO_SUMMARY_SQL)
